@@ -10,6 +10,7 @@ times does not pile up in one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import norm, norm_name
@@ -45,3 +46,213 @@ def speaking_accounts(accounts: DataFrame) -> DataFrame:
 def customers(accounts: DataFrame) -> DataFrame:
     """Speaking accounts whose lifecycle stage makes them paying customers."""
     return speaking_accounts(accounts).where(F.col("lifecycle_stage").isin(*CUSTOMER_STAGES))
+
+
+# Lifecycle stage in each layer's vocabulary:
+# stage -> (crm_company_stage, crm_contact_stage, lead_status, company_type, app_status)
+STAGE_VOCABULARY = {
+    "new_lead": ("lead", "salesqualifiedlead", "IN_PROGRESS", "PROSPECT", "Trial"),
+    "trial": ("marketingqualifiedlead", "marketingqualifiedlead", "IN_PROGRESS", "PROSPECT", "Active"),
+    "active": ("customer", "customer", "OPEN_DEAL", "PARTNER", "Active"),
+    "at_risk": ("customer", "customer", "OPEN_DEAL", "PARTNER", "At Risk"),
+    "stalled": ("salesqualifiedlead", "salesqualifiedlead", "IN_PROGRESS", "PROSPECT", "Trial"),
+    "won": ("customer", "customer", "IN_PROGRESS", "PARTNER", "Active"),
+    "churned": ("other", "other", "IN_PROGRESS", "PROSPECT", "Churned"),
+}
+# Any other stage, or NULL.
+STAGE_FALLBACK = ("lead", "marketingqualifiedlead", "IN_PROGRESS", "PROSPECT", "Active")
+VOCABULARY_COLUMNS = ("crm_company_stage", "crm_contact_stage", "lead_status", "company_type", "app_status")
+
+
+def lookup(mapping: dict, key: F.Column, default=None) -> F.Column:
+    """Value of a literal map at ``key``; ``default`` when absent or NULL."""
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k), F.lit(v)]
+    value = F.try_element_at(F.create_map(*pairs), key)
+    return value if default is None else F.coalesce(value, F.lit(default))
+
+
+def conform_accounts(accounts: DataFrame, vocabulary: dict = STAGE_VOCABULARY, fallback=STAGE_FALLBACK) -> DataFrame:
+    """Each account's lifecycle stage in every layer's vocabulary, plus annual revenue."""
+    stage = F.col("lifecycle_stage")
+    cols = [
+        lookup({k: v[i] for k, v in vocabulary.items()}, stage, fallback[i]).alias(name)
+        for i, name in enumerate(VOCABULARY_COLUMNS)
+    ]
+    annual = F.floor(F.col("mrr") * 12).cast("bigint").alias("annual_revenue")
+    return accounts.select("account_id", *cols, annual)
+
+
+def segment_accounts(accounts: DataFrame, stages=("at_risk", "stalled")) -> DataFrame:
+    """Accounts whose lifecycle stage is one of ``stages`` (exact match)."""
+    return accounts.where(F.col("lifecycle_stage").isin(*stages)).select(
+        "account_id", "company_name", "domain", "lifecycle_stage"
+    )
+
+
+# Ideal customer profile.
+ICP_MIN_EMPLOYEES = 50
+ICP_EXCLUDED_INDUSTRIES = ("government", "defense")
+ICP_TARGET_EMPLOYEES = (200, 5000)
+ICP_TARGET_INDUSTRIES = ("fintech", "healthcare", "saas")
+
+
+def icp_fit(
+    accounts: DataFrame,
+    min_employees: int = ICP_MIN_EMPLOYEES,
+    excluded=ICP_EXCLUDED_INDUSTRIES,
+    band=ICP_TARGET_EMPLOYEES,
+    targets=ICP_TARGET_INDUSTRIES,
+) -> DataFrame:
+    """'disqualified', 'target' or 'other' against the ideal customer profile."""
+    industry = F.lower(F.trim(F.col("industry")))
+    emp = F.col("employee_count")
+    disqualified = F.coalesce(emp < min_employees, F.lit(False)) | F.coalesce(industry.isin(*excluded), F.lit(False))
+    target = F.coalesce(emp.between(*band), F.lit(False)) & F.coalesce(industry.isin(*targets), F.lit(False))
+    fit = F.when(disqualified, "disqualified").when(target, "target").otherwise("other")
+    return accounts.select("account_id", "employee_count", "industry", fit.alias("fit"))
+
+
+def derive_deals(accounts: DataFrame, as_of: str, floor_amount: int = 4999, close_days: int = 30) -> DataFrame:
+    """One CRM deal per account: name, annualised amount with a floor, close date, type, priority."""
+    plan = F.col("plan_name")
+    plan_title = F.concat(F.upper(F.substring(plan, 1, 1)), F.lower(F.substring(plan, 2, 1 << 20)))
+    stage = F.col("lifecycle_stage")
+    return accounts.select(
+        "account_id",
+        F.concat(F.col("company_name"), F.lit(" — "), plan_title, F.lit(" Plan")).alias("deal_name"),
+        F.greatest(F.floor(F.col("mrr") * 12), F.lit(floor_amount)).cast("bigint").alias("amount"),
+        F.date_add(F.to_date(F.lit(as_of)), close_days).alias("close_date"),
+        F.when(stage == "new_lead", "newbusiness").otherwise("existingbusiness").alias("deal_type"),
+        F.when(stage.isin("at_risk", "stalled"), "high").otherwise("medium").alias("priority"),
+    )
+
+
+# Billing price list: price key -> (unit amount in cents, billing interval).
+PRICES = {
+    "starter": (100000, "month"),
+    "pro": (500000, "month"),
+    "starter_annual": (1000000, "year"),
+    "pro_annual": (5000000, "year"),
+}
+
+
+def price_subscriptions(accounts: DataFrame, prices: dict = PRICES, trial_days: int = 14) -> DataFrame:
+    """Billing price of each paying or trial account; plans without a price are flagged."""
+    plan = F.lower(F.col("plan_name"))
+    stage = F.col("lifecycle_stage")
+    paying = stage.isin(*CUSTOMER_STAGES)
+    key = F.when(paying & (F.col("billing_cycle") == "annual"), F.concat(plan, F.lit("_annual"))).otherwise(plan)
+    cents = lookup({k: v[0] for k, v in prices.items()}, F.col("price_key"))
+    interval = lookup({k: v[1] for k, v in prices.items()}, F.col("price_key"))
+    dollars = F.col("unit_amount_cents").cast("decimal(20,2)") / 100
+    mrr = F.when(F.col("billing_interval") == "month", dollars).when(
+        F.col("billing_interval") == "year", F.round(dollars / 12, 2)
+    )
+    return (
+        accounts.where(paying | (stage == "trial"))
+        .select(
+            "account_id",
+            key.alias("price_key"),
+            F.when(paying, 0).otherwise(trial_days).cast("int").alias("trial_days"),
+        )
+        .withColumn("unit_amount_cents", cents.cast("bigint"))
+        .withColumn("billing_interval", interval)
+        .select(
+            "account_id",
+            "price_key",
+            "unit_amount_cents",
+            "billing_interval",
+            mrr.cast("decimal(18,2)").alias("mrr"),
+            "trial_days",
+            F.col("unit_amount_cents").isNull().alias("unpriced"),
+        )
+    )
+
+
+def patch_account_status(accounts: DataFrame, snapshots: DataFrame, as_of: str) -> DataFrame:
+    """Patch plan, MRR and headcount of each account from its latest snapshot before ``as_of``.
+
+    Only matching rows change (and get ``updated_at = as_of``); snapshots of
+    unknown accounts are ignored, so no row is ever inserted.
+    """
+    cutoff = F.lit(as_of).cast("timestamp")
+    latest = latest_per_key(
+        snapshots.where(F.col("captured_at") < cutoff).select(
+            "account_id", "captured_at", "snapshot_id", "plan_type", "mrr", "employee_count"
+        ),
+        ["account_id"],
+        ["captured_at", "snapshot_id"],
+    ).select(
+        "account_id",
+        F.lit(True).alias("_hit"),
+        F.col("plan_type").alias("_plan"),
+        F.col("mrr").alias("_mrr"),
+        F.col("employee_count").alias("_emp"),
+    )
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    return accounts.join(latest, "account_id", "left").select(
+        "account_id",
+        "domain",
+        "lifecycle_stage",
+        F.when(hit, F.lower("_plan")).otherwise(F.col("plan_name")).alias("plan_name"),
+        F.when(hit, F.col("_mrr")).otherwise(F.col("mrr")).alias("mrr"),
+        F.when(hit, F.col("_emp")).otherwise(F.col("employee_count")).alias("employee_count"),
+        "created_at",
+        F.when(hit, cutoff).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+
+
+# Sales pipeline order; closedwon and closedlost are terminal.
+DEAL_STAGE_ORDER = (
+    "appointmentscheduled",
+    "qualifiedtobuy",
+    "presentationscheduled",
+    "decisionmakerboughtin",
+    "contractsent",
+    "closedwon",
+)
+CLOSED_STAGES = ("closedwon", "closedlost")
+
+
+def advance_deals(deals: DataFrame, order=DEAL_STAGE_ORDER) -> DataFrame:
+    """Move each deal one stage forward; closed and unknown stages stay."""
+    successor = {a: b for a, b in zip(order, order[1:])}
+    old = F.col("deal_stage")
+    new = F.coalesce(lookup(successor, old), old)
+    return deals.select(
+        "deal_id",
+        old.alias("old_stage"),
+        new.alias("new_stage"),
+        F.coalesce(~new.eqNullSafe(old), F.lit(False)).alias("changed"),
+    )
+
+
+def open_deals(deals: DataFrame) -> DataFrame:
+    """Deals not in a closed stage (NULL and unknown stages count as open)."""
+    return deals.where(~F.coalesce(F.col("deal_stage").isin(*CLOSED_STAGES), F.lit(False)))
+
+
+def sample_for_update(rows: DataFrame, key: str, seed: int = 42, divisor: int = 3, buckets: int = 1024) -> DataFrame:
+    """Exactly ``max(1, n // divisor)`` rows (none from empty input), seeded.
+
+    Rows are ranked by a seeded hash of ``key``; the rank is computed without
+    a global window: rows fall into hash buckets, bucket sizes give each
+    bucket's offset (a table of ``buckets`` rows), and only the rows inside a
+    bucket are sorted.  The sample is the same for the same seed and input,
+    whatever the partitioning.
+    """
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    hashed = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    sizes = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    everything = Window.partitionBy(F.lit(0))
+    sizes = sizes.select(
+        "_b",
+        (F.sum("_size").over(everything.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.sum("_size").over(everything).alias("_n"),
+    ).select("_b", F.coalesce("_offset", F.lit(0)).alias("_offset"), "_n")
+    want = F.greatest(F.lit(1), F.floor(F.col("_n") / divisor))
+    in_bucket = Window.partitionBy("_b").orderBy("_h", key)
+    ranked = hashed.join(F.broadcast(sizes), "_b").withColumn("_rank", F.col("_offset") + F.row_number().over(in_bucket))
+    return ranked.where(F.col("_rank") <= want).drop("_h", "_b", "_offset", "_n", "_rank")
