@@ -104,3 +104,50 @@ def asof_attach(
 def payload_type(history: DataFrame, carry: list[str]) -> str:
     fields = ", ".join(f"`{c}`: {history.schema[c].dataType.simpleString()}" for c in carry)
     return f"struct<{fields}>"
+
+
+def gap_sessions(
+    events: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: str,
+    gap_seconds: int,
+    opens: Column | None = None,
+) -> DataFrame:
+    """Sessions per ``key``: a new one starts at the key's first event, when
+    ``opens`` is true, or after a gap of more than ``gap_seconds``.
+
+    Returns one row per session: key, session_start, session_end, events.
+
+    The ordered work is done per (key, day).  The previous event of a day's
+    first event comes from a per-(key, day) summary (latest ts), and session
+    numbers continue across days through the running count of session starts
+    of earlier days, so a person with a huge history is spread over many
+    tasks.
+    """
+    opens = F.lit(False) if opens is None else opens
+    e = events.select(
+        F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.col(tiebreak).alias("_tb"), opens.alias("_open")
+    ).withColumn("_day", F.to_date("_ts"))
+    w_day = Window.partitionBy("_k", "_day").orderBy("_ts", "_tb")
+    days = e.groupBy("_k", "_day").agg(F.max("_ts").alias("_day_last"))
+    w_k = Window.partitionBy("_k").orderBy("_day")
+    days = days.withColumn("_carry_prev", F.lag("_day_last").over(w_k))
+    e = e.join(days.select("_k", "_day", "_carry_prev"), ["_k", "_day"])
+    prev = F.coalesce(F.lag("_ts").over(w_day), F.col("_carry_prev"))
+    gap = F.unix_micros("_ts") - F.unix_micros(prev)
+    start = prev.isNull() | F.col("_open") | (gap > F.lit(gap_seconds * 1_000_000))
+    e = e.withColumn("_start", start.cast("int"))
+    e = e.withColumn("_in_day", F.sum("_start").over(w_day.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = e.groupBy("_k", "_day").agg(F.sum("_start").alias("_day_starts"))
+    offsets = starts.select(
+        "_k",
+        "_day",
+        F.coalesce(F.sum("_day_starts").over(w_k.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    numbered = e.join(offsets, ["_k", "_day"]).withColumn("_session", F.col("_off") + F.col("_in_day"))
+    return numbered.groupBy("_k", "_session").agg(
+        F.min("_ts").alias("session_start"),
+        F.max("_ts").alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+    ).select(F.col("_k").alias(key), "session_start", "session_end", "events")
