@@ -234,25 +234,42 @@ def open_deals(deals: DataFrame) -> DataFrame:
     return deals.where(~F.coalesce(F.col("deal_stage").isin(*CLOSED_STAGES), F.lit(False)))
 
 
-def sample_for_update(rows: DataFrame, key: str, seed: int = 42, divisor: int = 3, buckets: int = 1024) -> DataFrame:
-    """Exactly ``max(1, n // divisor)`` rows (none from empty input), seeded.
-
-    Rows are ranked by a seeded hash of ``key``; the rank is computed without
-    a global window: rows fall into hash buckets, bucket sizes give each
-    bucket's offset (a table of ``buckets`` rows), and only the rows inside a
-    bucket are sorted.  The sample is the same for the same seed and input,
-    whatever the partitioning.
+def global_rank(rows: DataFrame, key: str, seed: int = 42, buckets: int = 1024, extra: DataFrame | None = None) -> DataFrame:
+    """Exact ranks 1..n of ``rows`` in seeded-hash order, without a global sort.
+
+    Rows fall into ``buckets`` hash buckets; bucket sizes give each bucket's
+    offset (a table of ``buckets`` rows, broadcast), and rows are only sorted
+    inside their bucket.  Adds ``_rank`` and ``_n`` (the row count).  The
+    ranking depends only on ``seed`` and the keys, not on partitioning.
+    ``extra``, a one-row DataFrame, is attached to every row (its columns are
+    carried through the bucket table).
     """
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    hashed = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    hashed = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))).withColumn(
+        "_b", F.pmod(F.col("_h"), F.lit(buckets))
+    )
     sizes = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    everything = Window.partitionBy(F.lit(0))
+    every = Window.partitionBy(F.lit(0))
     sizes = sizes.select(
         "_b",
-        (F.sum("_size").over(everything.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-        F.sum("_size").over(everything).alias("_n"),
-    ).select("_b", F.coalesce("_offset", F.lit(0)).alias("_offset"), "_n")
-    want = F.greatest(F.lit(1), F.floor(F.col("_n") / divisor))
+        F.coalesce(F.sum("_size").over(every.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_offset"
+        ),
+        F.sum("_size").over(every).alias("_n"),
+    )
+    if extra is not None:
+        sizes = sizes.withColumn("_j", F.lit(0)).join(extra.withColumn("_j", F.lit(0)), "_j").drop("_j")
     in_bucket = Window.partitionBy("_b").orderBy("_h", key)
     ranked = hashed.join(F.broadcast(sizes), "_b").withColumn("_rank", F.col("_offset") + F.row_number().over(in_bucket))
-    return ranked.where(F.col("_rank") <= want).drop("_h", "_b", "_offset", "_n", "_rank")
+    return ranked.drop("_h", "_b", "_offset")
+
+
+def sample_for_update(rows: DataFrame, key: str, seed: int = 42, divisor: int = 3, buckets: int = 1024) -> DataFrame:
+    """Exactly ``max(1, n // divisor)`` rows (none from empty input), seeded.
+
+    Rows are ranked by a seeded hash of ``key`` (``global_rank``) and the
+    first ranks kept, so the sample is the same for the same seed and input
+    whatever the partitioning.
+    """
+    ranked = global_rank(rows, key, seed, buckets)
+    want = F.greatest(F.lit(1), F.floor(F.col("_n") / divisor))
+    return ranked.where(F.col("_rank") <= want).drop("_n", "_rank")
