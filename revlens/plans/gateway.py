@@ -19,13 +19,6 @@ def _publish(spark: SparkSession, job: str, table: str, loaded) -> DataFrame:
     return store.write_version(table, loaded.valid)
 
 
-def stream_gateway_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted gateway requests with route defaults, read as a stream and written to a table."""
-    from revlens.streaming.gateway import run_gateway_requests
-
-    return run_gateway_requests(spark, tables_dir)
-
-
 def normalize_signup_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signup requests normalised into leads; requests without an e-mail quarantined."""
     return _publish(spark, "normalize_signup_leads", "leads", ops.normalize_signup_leads(_requests(spark, tables_dir)))

@@ -44,13 +44,28 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return as_utc_timestamps(raw)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_feed(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A feed read as a stream of files, with the same declared schema."""
+    """A feed read as a stream of files, with the same declared schema.
+
+    A feed stored as a folder is streamed file by file; a feed stored as one
+    file is picked out of its tables folder with a file-name filter.
+    """
     use_utc(spark)
     reader = spark.readStream.schema(feed_schema(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return as_utc_timestamps(reader.parquet(feed_path(tables_dir, name)))
+    path = feed_path(tables_dir, name)
+    if not _is_dir(spark, path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = tables_dir
+    return as_utc_timestamps(reader.parquet(path))
 
 
 class Feeds:

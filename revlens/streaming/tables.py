@@ -1,0 +1,125 @@
+"""Tables that micro-batches merge into: a keyed ledger and bucketed results."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revlens.sources.store import _fs, cut_lineage
+
+
+def bucket_of(cols: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """A Parquet table partitioned by a hash bucket of its group columns.
+
+    ``replace_groups`` overwrites exactly the buckets its rows fall into, with
+    the other groups of those buckets carried over, using dynamic partition
+    overwrite; untouched buckets are neither read nor written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, group: list[str], buckets: int = 16):
+        self.spark = spark
+        self.path = path
+        self.group = group
+        self.buckets = buckets
+        self._schema = None
+
+    def exists(self) -> bool:
+        fs, p = _fs(self.spark, self.path)
+        return fs.exists(p)
+
+    def _read_all(self) -> DataFrame:
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self._read_all().drop("_bucket")
+
+    def replace_groups(self, results: DataFrame, touched: DataFrame) -> None:
+        """Make ``results`` the rows of every group in ``touched`` (groups absent from results vanish)."""
+        touched = touched.select(*self.group).distinct().withColumn("_bucket", bucket_of(self.group, self.buckets))
+        new = results.withColumn("_bucket", bucket_of(self.group, self.buckets))
+        if self.exists():
+            buckets = touched.select("_bucket").distinct()
+            current = self._read_all().join(F.broadcast(buckets), "_bucket", "left_semi")
+            kept = current.join(touched, [*self.group, "_bucket"], "left_anti")
+            new = kept.unionByName(new.select(*current.columns))
+        new = cut_lineage(new)
+        self._schema = new.schema
+        (
+            new.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(self.path)
+        )
+
+
+class Ledger:
+    """Append-only rows unique by key, partitioned by a hash bucket of ``bucket_cols``.
+
+    ``bucket_cols`` must be determined by the key (an event's date or person
+    is fixed by its id), so the check for keys already present reads only
+    the buckets a batch falls into.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], bucket_cols: list[str], buckets: int = 16):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.bucket_cols = bucket_cols
+        self.buckets = buckets
+        self._schema = None
+
+    def exists(self) -> bool:
+        fs, p = _fs(self.spark, self.path)
+        return fs.exists(p)
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(self.path)
+
+    def append_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Append rows whose key is new; returns them.  A replayed batch id rewrites its own slice."""
+        fresh = batch.dropDuplicates(self.key).withColumn("_bucket", bucket_of(self.bucket_cols, self.buckets))
+        if self.exists():
+            buckets = fresh.select("_bucket").distinct()
+            present = (
+                self.read()
+                .join(F.broadcast(buckets), "_bucket", "left_semi")
+                .where(F.col("_batch") != batch_id)
+                .select(*self.key)
+            )
+            fresh = fresh.join(present, self.key, "left_anti")
+        fresh = cut_lineage(fresh.withColumn("_batch", F.lit(batch_id)))
+        self._schema = fresh.schema
+        (
+            fresh.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch", "_bucket")
+            .parquet(self.path)
+        )
+        return fresh.drop("_batch", "_bucket")
+
+    def rows_of(self, groups: DataFrame) -> DataFrame:
+        """Ledger rows of the given groups, reading only their buckets."""
+        g = groups.select(*self.bucket_cols).distinct().withColumn("_bucket", bucket_of(self.bucket_cols, self.buckets))
+        buckets = g.select("_bucket").distinct()
+        rows = self.read().join(F.broadcast(buckets), "_bucket", "left_semi")
+        return rows.join(g, [*self.bucket_cols, "_bucket"], "left_semi").drop("_batch", "_bucket")
+
+
+def run_available_now(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+    """Process everything available through ``handler`` once, then stop."""
+    q = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
