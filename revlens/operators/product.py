@@ -117,7 +117,7 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, opener: str | None = "S
         "session_start",
         "session_end",
         F.col("events").cast("bigint").alias("events"),
-        (F.unix_seconds("session_end") - F.unix_seconds("session_start")).cast("bigint").alias("duration_seconds"),
+        F.floor((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000)).cast("bigint").alias("duration_seconds"),
     )
 
 

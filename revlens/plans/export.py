@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import export as ops
-from revlens.operators.marketing import hash_ad_conversions
+from revlens.operators import marketing
 from revlens.sources.feeds import Feeds
 from revlens.sources.store import TableStore
 
@@ -20,7 +20,7 @@ def _deliver_all(spark: SparkSession, tables_dir: str, store: TableStore) -> Dat
     f = Feeds(spark, tables_dir)
     events = store.write_version("event_payloads", ops.batch_payloads(ops.event_records(f.product_events), "batch"))
     ads = store.write_version(
-        "conversion_payloads", ops.batch_payloads(ops.conversion_records(hash_ad_conversions(f.ad_conversions)), "data")
+        "conversion_payloads", ops.batch_payloads(ops.conversion_records(marketing.hash_ad_conversions(f.ad_conversions)), "data")
     )
     outbox = store.path("outbox")
     receipts = ops.deliver(events, ops.FolderTransport(f"{outbox}/product"), "product").unionByName(

@@ -79,7 +79,7 @@ class EventStreams:
                 "session_start",
                 F.col("session_end").alias("last_event_at"),
                 F.col("events").cast("bigint").alias("event_count"),
-                (F.unix_seconds("session_end") - F.unix_seconds("session_start")).cast("bigint").alias("duration_seconds"),
+                F.floor((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000)).cast("bigint").alias("duration_seconds"),
             )
             table.replace_groups(out, touched)
 
