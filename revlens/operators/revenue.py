@@ -9,10 +9,7 @@ list per subscription) instead of joining subscriptions with a calendar.
 
 from __future__ import annotations
 
-import decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.numbers import MONEY, money_sum, ratio
@@ -262,57 +259,71 @@ def invoice_failure_streaks(charges: DataFrame, min_length: int = 2) -> DataFram
     )
 
 
-def _pair_retries(pdf: pd.DataFrame, retry_days: int) -> pd.DataFrame:
-    """Greedy pairing of one subscription's open attempts with later paid ones."""
-    pdf = pdf.sort_values(["charge_date", "charge_id"])
-    opens = pdf[pdf["status"] == "open"]
-    paid = pdf[pdf["status"] == "paid"]
-    used: set = set()
-    recovered_n = 0
-    recovered = outstanding = decimal.Decimal("0.00")
-    for row in opens.itertuples(index=False):
-        limit = row.charge_date + pd.Timedelta(days=retry_days)
-        candidates = paid[
-            (paid["amount"] == row.amount) & (paid["charge_date"] > row.charge_date) & (paid["charge_date"] <= limit)
-        ]
-        match = next((cid for cid in candidates["charge_id"] if cid not in used), None)
-        if match is None:
-            outstanding += row.amount
-        else:
-            used.add(match)
-            recovered_n += 1
-            recovered += row.amount
-    return pd.DataFrame(
-        {
-            "subscription_id": [pdf["subscription_id"].iloc[0]],
-            "failed_attempts": [len(opens)],
-            "recovered_attempts": [recovered_n],
-            "recovered_amount": [recovered],
-            "outstanding_amount": [outstanding],
-        }
-    )
+def _sweep_retries(events: Column, retry_days: int) -> Column:
+    """Number of open attempts paired in one chain of same-amount charges.
+
+    ``events`` is the chain's array of (charge_date, _paid), sorted.  Paid
+    charges are taken in date order; each serves the oldest waiting open
+    attempt dated before it and at most ``retry_days`` earlier.
+    """
+    start = F.struct(F.array().cast("array<date>").alias("waiting"), F.lit(0).alias("paired"))
+
+    def step(acc: Column, e: Column) -> Column:
+        day = e["charge_date"]
+        live = F.filter(acc["waiting"], lambda w: F.datediff(day, w) <= retry_days)
+        serves = (F.size(live) > 0) & (F.element_at(live, 1) < day)
+        return (
+            F.when(~e["_paid"], F.struct(F.array_append(acc["waiting"], day).alias("waiting"), acc["paired"].alias("paired")))
+            .when(serves, F.struct(F.slice(live, 2, F.size(live) - 1).alias("waiting"), (acc["paired"] + 1).alias("paired")))
+            .otherwise(F.struct(live.alias("waiting"), acc["paired"].alias("paired")))
+        )
+
+    return F.aggregate(events, start, step, lambda acc: acc["paired"])
 
 
 def payment_recovery(charges: DataFrame, retry_days: int = 3) -> DataFrame:
     """Recovered and outstanding money per subscription with failed attempts.
 
     Each open attempt, in date order, takes the earliest unpaired paid charge
-    of the same amount at most ``retry_days`` later.  The pairing is a greedy
-    sequential assignment, which built-in expressions cannot state, so it runs
-    per subscription in pandas; a subscription's charges are a bounded group
-    (one per billing period).
+    of the same amount at most ``retry_days`` later.  All attempts share one
+    window length, so this greedy pairing is a maximum matching, and within
+    one subscription and amount it pairs as many attempts as a sweep over the
+    paid charges that serves the oldest waiting attempt; only counts and the
+    common amount reach the result, so both give the same row.
+
+    Pairs never span a gap of more than ``retry_days`` between consecutive
+    charges of one subscription and amount, so those charges are cut into
+    chains at such gaps (a failure and its retries) and each chain is swept
+    with ``aggregate`` over its sorted charges, inside the JVM.  The ordering
+    window is keyed by subscription and amount, a bounded group of one
+    charge per billing period and its retries.
     """
-    c = subscription_charges(charges).select("subscription_id", "charge_id", "charge_date", "amount", "status")
-    with_open = c.join(
-        c.where(F.col("status") == "open").select("subscription_id").distinct(), "subscription_id", "left_semi"
-    ).where(F.col("status").isin("open", "paid"))
-    schema = (
-        "subscription_id bigint, failed_attempts bigint, recovered_attempts bigint, "
-        "recovered_amount decimal(18,2), outstanding_amount decimal(18,2)"
-    )
-    return with_open.withColumn("charge_date", F.col("charge_date").cast("timestamp")).groupBy(
-        "subscription_id"
-    ).applyInPandas(lambda pdf: _pair_retries(pdf, retry_days), schema)
+    c = (
+        subscription_charges(charges)
+        .where(F.col("status").isin("open", "paid"))
+        .select("subscription_id", "amount", "charge_date", "charge_id", (F.col("status") == "paid").alias("_paid"))
+    )
+    w = Window.partitionBy("subscription_id", "amount").orderBy("charge_date", "charge_id")
+    gap = F.datediff(F.col("charge_date"), F.lag("charge_date").over(w))
+    chained = c.withColumn(
+        "_chain",
+        F.sum((gap.isNull() | (gap > retry_days)).cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    chains = (
+        chained.groupBy("subscription_id", "amount", "_chain")
+        .agg(
+            F.count_if(~F.col("_paid")).alias("_opens"),
+            F.array_sort(F.collect_list(F.struct("charge_date", "_paid"))).alias("_events"),
+        )
+        .where(F.col("_opens") > 0)
+        .withColumn("_paired", _sweep_retries(F.col("_events"), retry_days))
+    )
+    return chains.groupBy("subscription_id").agg(
+        F.sum("_opens").alias("failed_attempts"),
+        F.sum("_paired").alias("recovered_attempts"),
+        money_sum(F.col("amount") * F.col("_paired")).alias("recovered_amount"),
+        money_sum(F.col("amount") * (F.col("_opens") - F.col("_paired"))).alias("outstanding_amount"),
+    )
 
 
 def revenue_mix(charges: DataFrame, subs: DataFrame) -> DataFrame:
