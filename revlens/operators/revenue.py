@@ -175,13 +175,18 @@ def unit_economics(subs: DataFrame, touches: DataFrame, as_of: str, gross_margin
         .groupBy(F.trunc(F.to_date("touched_at"), "month").alias("month"))
         .agg(F.sum("cost").alias("spend"))
     )
-    m = month_calendar(subs, as_of).join(per_month, "month", "left").join(spend, "month", "left")
+    m = (
+        month_calendar(subs, as_of)
+        .join(per_month, "month", "left")
+        .join(spend, "month", "left")
+        .withColumn("spend", F.coalesce("spend", F.lit(0)))
+    )
     cac = ratio(F.col("spend"), F.col("new_customers"))
     arpu = ratio(F.col("closing"), F.col("customers"))
     churn_rate = ratio(F.col("churn"), F.col("opening"))
     out = m.select(
         "month",
-        F.coalesce("spend", F.lit(0)).cast(MONEY).alias("spend"),
+        F.col("spend").cast(MONEY).alias("spend"),
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
         cac.alias("cac"),
         arpu.alias("arpu"),
