@@ -104,17 +104,68 @@ def call_phrases(calls: DataFrame) -> DataFrame:
     return obj.unionByName(sig).where(F.col("phrase").isNotNull()).distinct()
 
 
-def extract_call_signals(calls: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
+# Phrase dictionaries up to this many entries are broadcast to every task.
+PHRASE_BROADCAST_LIMIT = 20_000
+# Length of the character grams that key the join of larger dictionaries.
+GRAM = 4
+
+
+def extract_call_signals(
+    calls: DataFrame, phrases: DataFrame | None = None, broadcast_limit: int = PHRASE_BROADCAST_LIMIT
+) -> DataFrame:
     """Which known phrases each transcript contains, ignoring case.
 
-    The phrase list is a small dimension (distinct labels), so it is
-    broadcast and matched with ``contains``; each call is scanned once per
-    phrase on the executor that holds it.
+    The dictionary is counted first (one number read on the driver).  Up to
+    ``broadcast_limit`` phrases it is broadcast and every transcript is
+    tested against each phrase where the transcript lies.  A larger
+    dictionary is joined through character grams instead (see
+    ``_signals_by_grams``), so neither side has to fit in one task.
     """
     phrases = call_phrases(calls) if phrases is None else phrases
     p = phrases.where(F.col("phrase") != "").select("kind", "phrase", F.lower("phrase").alias("_lp"))
     t = calls.where(F.col("transcript").isNotNull()).select("call_id", F.lower("transcript").alias("_lt"))
-    return t.join(F.broadcast(p), F.col("_lt").contains(F.col("_lp"))).select("call_id", "kind", "phrase").distinct()
+    if p.count() <= broadcast_limit:
+        matched = t.join(F.broadcast(p), F.col("_lt").contains(F.col("_lp")))
+    else:
+        matched = _signals_by_grams(t, p)
+    return matched.select("call_id", "kind", "phrase").distinct()
+
+
+def _grams(text: F.Column, n: int) -> F.Column:
+    """Distinct substrings of length ``n`` of ``text`` (empty when it is shorter)."""
+    last = F.length(text) - n + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substr(text, i, F.lit(n))))
+
+
+def _signals_by_grams(t: DataFrame, p: DataFrame) -> DataFrame:
+    """Exact phrase containment through an equi-join on character grams.
+
+    A transcript contains a phrase of ``GRAM`` or more characters only if it
+    contains every ``GRAM``-gram of it; each phrase is keyed by its rarest
+    gram (fewest transcripts), joined with the (call, gram) index of the
+    transcripts, and the candidates are verified with ``contains``.
+    Shorter phrases are whole grams themselves and match on equality, one
+    join per phrase length (fewer than ``GRAM`` lengths).
+    """
+    index = t.select("call_id", F.explode(_grams(F.col("_lt"), GRAM)).alias("_gram"))
+    spread = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_calls"))
+    long = p.where(F.length("_lp") >= GRAM)
+    keyed = (
+        long.select("kind", "phrase", "_lp", F.explode(_grams(F.col("_lp"), GRAM)).alias("_gram"))
+        .join(spread, "_gram", "left")
+        .groupBy("kind", "phrase", "_lp")
+        .agg(F.min_by("_gram", F.coalesce("_calls", F.lit(0))).alias("_gram"))
+    )
+    candidates = index.join(keyed, "_gram").select("call_id", "kind", "phrase", "_lp")
+    matched = candidates.join(t, "call_id").where(F.col("_lt").contains(F.col("_lp"))).select("call_id", "kind", "phrase")
+    short = p.where(F.length("_lp") < GRAM)
+    lengths = [r[0] for r in short.select(F.length("_lp")).distinct().collect()]
+    for n in lengths:
+        grams = t.select("call_id", F.explode(_grams(F.col("_lt"), n)).alias("_lp"))
+        hits = grams.join(short.where(F.length("_lp") == n), "_lp").select("call_id", "kind", "phrase")
+        matched = matched.unionByName(hits)
+    return matched
 
 
 def deal_stage_metrics(deals: DataFrame) -> DataFrame:

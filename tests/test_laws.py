@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from revlens.functions.text import norm
-from revlens.operators import identity, marketing, product
+from revlens.operators import identity, marketing, product, sales
 from revlens.operators.merge import upsert_by_key
 from revlens.plans import accounts as account_jobs
 from revlens.plans import gateway as gateway_jobs
@@ -144,3 +144,24 @@ def test_load_jobs_rerun(spark, data_dir):
     one = gateway_jobs.normalize_signup_leads(spark, _sf(data_dir))
     two = gateway_jobs.normalize_signup_leads(spark, _sf(data_dir))
     assert canon_rows(one.collect()) == canon_rows(two.collect())
+
+
+def test_call_signals_gram_join_equals_broadcast(spark, data_dir):
+    calls = Feeds(spark, os.path.join(data_dir, "sf0.01")).sales_calls
+    odd = spark.createDataFrame(
+        [
+            (9_000_001, "Rep: we need GCP coverage\\nProspect (Acme): ok"),
+            (9_000_002, "ab"),
+            (9_000_003, None),
+            (9_000_004, "Ünïcode tëxt with soc 2 and Q"),
+        ],
+        "call_id long, transcript string",
+    )
+    phrases = sales.call_phrases(calls).unionByName(
+        spark.createDataFrame([("objection", "q"), ("objection", "GCP"), ("buying_signal", "ab"), ("buying_signal", "")], "kind string, phrase string")
+    ).distinct()
+    both = calls.select("call_id", "transcript").unionByName(odd)
+    plain = sales.extract_call_signals(both, phrases)
+    grams = sales.extract_call_signals(both, phrases, broadcast_limit=0)
+    assert canon_rows(plain.collect()) == canon_rows(grams.collect())
+    assert plain.where("call_id = 9000002").count() == 1

@@ -145,3 +145,4 @@ def test_usage_overage_example(spark):
                                   "snapshot_id long, account_id long, captured_at timestamp, status string, plan_type string, mrr decimal(18,2), employee_count int, asset_count int, updated_at timestamp")
     r = revenue.usage_overage(snaps, "2024-07-01").collect()[0]
     assert r.overage == Decimal("28800.00") and r.required_tier == "Enterprise" and r.included_assets == 10000
+
