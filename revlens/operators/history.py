@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.numbers import ratio
+from revlens.operators.timeline import with_neighbour
 
 TRACKED = ("status", "plan_type", "mrr")
 
@@ -13,20 +14,26 @@ TRACKED = ("status", "plan_type", "mrr")
 def scd2_history(snapshots: DataFrame, key: str = "account_id", tracked=TRACKED) -> DataFrame:
     """Versions with valid_from / valid_to / is_current; updated_at-only changes are not versions.
 
-    NULL equals NULL when comparing tracked values.  Windows run per entity
-    over its snapshots, a bounded history per account.
+    NULL equals NULL when comparing tracked values.  A snapshot opens a
+    version when it is the entity's first or differs from the previous one;
+    a version ends where the entity's next version starts.  Neighbours come
+    from ``with_neighbour``, so an entity with a very long history is
+    spread over its months.
     """
-    w = Window.partitionBy(key).orderBy("captured_at", "snapshot_id")
-    changed = F.lit(False)
+    rows = snapshots.select(key, "captured_at", "snapshot_id", *tracked)
+    with_prev = with_neighbour(rows, key, "captured_at", "snapshot_id", list(tracked))
+    changed = F.col("_nb").isNull()
     for c in tracked:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.row_number().over(w) == 1
-    starts = snapshots.withColumn("_new", first | changed).where(F.col("_new"))
-    wv = Window.partitionBy(key).orderBy("captured_at", "snapshot_id")
-    versions = starts.select(
-        key, F.col("captured_at").alias("valid_from"), F.lead("captured_at").over(wv).alias("valid_to"), *tracked
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_nb.{c}"))
+    starts = with_prev.where(changed).drop("_nb")
+    versions = with_neighbour(starts, key, "captured_at", "snapshot_id", ["captured_at"], direction="next")
+    return versions.select(
+        key,
+        F.col("captured_at").alias("valid_from"),
+        F.col("_nb.captured_at").alias("valid_to"),
+        F.col("_nb").isNull().alias("is_current"),
+        *tracked,
     )
-    return versions.select(key, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *tracked)
 
 
 # Allowed status moves (staying the same is always allowed); any other from-value may move to Active.
@@ -49,12 +56,13 @@ def _allowed(frm: F.Column, to: F.Column, moves: dict, default_target: str | Non
 
 def transition_matrix(snapshots: DataFrame, key: str = "account_id") -> DataFrame:
     """Counts and shares of consecutive status and plan moves, flagged against the allowed sets."""
-    w = Window.partitionBy(key).orderBy("captured_at", "snapshot_id")
 
     def moves(attr: str, column: str, filt) -> DataFrame:
         rows = snapshots if filt is None else snapshots.where(filt)
-        pairs = rows.select(F.lag(column).over(w).alias("from_value"), F.col(column).alias("to_value"), F.row_number().over(w).alias("_rn"))
-        return pairs.where(F.col("_rn") > 1).select(F.lit(attr).alias("attribute"), "from_value", "to_value")
+        pairs = with_neighbour(rows.select(key, "captured_at", "snapshot_id", column), key, "captured_at", "snapshot_id", [column])
+        return pairs.where(F.col("_nb").isNotNull()).select(
+            F.lit(attr).alias("attribute"), F.col(f"_nb.{column}").alias("from_value"), F.col(column).alias("to_value")
+        )
 
     allm = moves("status", "status", F.col("status").isNotNull()).unionByName(moves("plan", "plan_type", None))
     counts = allm.groupBy("attribute", "from_value", "to_value").agg(F.count(F.lit(1)).alias("moves"))

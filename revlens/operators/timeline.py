@@ -43,6 +43,36 @@ def day_islands(days: DataFrame, key: list[str], day: str) -> DataFrame:
     )
 
 
+def with_neighbour(
+    df: DataFrame, key: str, ts: str, tiebreak: str, cols: list[str], direction: str = "previous"
+) -> DataFrame:
+    """Add the previous (or next) row's ``cols`` per ``key`` in (``ts``,
+    ``tiebreak``) order, as ``_nb`` (a struct, NULL at the key's first or
+    last row).
+
+    Rows are ordered per (key, month): inside a month ``lag``/``lead`` finds
+    the neighbour; a month's first (or last) row takes the last (or first)
+    row of the key's nearest earlier (or later) month from a summary with
+    one row per key and month.  A hot key is spread over its months.
+    """
+    prev = direction == "previous"
+    d = df.withColumn("_bucket", F.date_trunc("month", ts))
+    payload = F.struct(*[F.col(c) for c in cols])
+    order = F.struct(F.col(ts), F.col(tiebreak))
+    edge = (F.max_by if prev else F.min_by)(payload, order).alias("_edge")
+    summary = d.groupBy(key, "_bucket").agg(edge)
+    w_k = Window.partitionBy(key).orderBy("_bucket")
+    carried = summary.select(key, "_bucket", (F.lag if prev else F.lead)("_edge").over(w_k).alias("_carry"))
+    w_in = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
+    step = F.lag if prev else F.lead
+    inside = step(payload, 1).over(w_in)
+    return (
+        d.join(carried, [key, "_bucket"])
+        .withColumn("_nb", F.coalesce(inside, F.col("_carry")))
+        .drop("_bucket", "_carry")
+    )
+
+
 def asof_attach(
     facts: DataFrame,
     history: DataFrame,
