@@ -191,20 +191,36 @@ def approx_feature_latency_quantiles(events: DataFrame, rank_error: float = 0.01
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of daily active people (relative standard deviation ``rsd``)."""
+# log2 of the register count of the distinct-count sketches: 16,384 registers,
+# a relative standard error of about 0.8% once a group outgrows exact counting.
+SKETCH_LG_K = 14
+
+
+def sketch_distinct(c: Column | str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Mergeable distinct-count estimate (a DataSketches HLL sketch per group).
+
+    Small groups are counted from the sketch's list of hashed values, so a
+    day with 17 people reads 17, not 16 as a register-only HyperLogLog can;
+    large groups fall back to the registers.  Partial sketches are built
+    map-side and merged after the shuffle, whatever the partitioning.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_daily_active_users(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated daily active people from a distinct-count sketch per day."""
     return (
         with_person(events)
         .groupBy(F.to_date("ts").alias("activity_date"))
-        .agg(F.approx_count_distinct("person", rsd).cast("double").alias("users_estimate"))
+        .agg(sketch_distinct("person", lg_k).alias("users_estimate"))
     )
 
 
-def approx_people_per_account(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct people per e-mail domain."""
+def approx_people_per_account(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct people per e-mail domain from a distinct-count sketch."""
     e = events.select(norm("distinct_id").alias("person")).where(F.col("person").contains("@"))
     return e.groupBy(F.substring_index("person", "@", -1).alias("domain")).agg(
-        F.approx_count_distinct("person", rsd).cast("double").alias("people_estimate")
+        sketch_distinct("person", lg_k).alias("people_estimate")
     )
 
 
