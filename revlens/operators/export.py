@@ -25,7 +25,7 @@ RECEIPT_SCHEMA = (
 def event_records(events: DataFrame) -> DataFrame:
     """Distinct product events as analytics records: (key, record struct)."""
     e = events.dropDuplicates(["event_id"])
-    obj = jsonx.as_object(jsonx.parse("properties"))
+    obj = jsonx.parse_object("properties")
     props = F.coalesce(obj, F.parse_json(F.lit("{}")))
     record = F.struct(
         F.col("event").alias("event"),

@@ -39,8 +39,7 @@ def flatten_events(events: DataFrame) -> DataFrame:
     ``$identify`` events read plan and company from their ``$set`` object
     when it is present.  A missing feature_name is category_action.
     """
-    p = jsonx.parse("properties")
-    obj = jsonx.as_object(p)
+    obj = jsonx.parse_object("properties")
     set_obj = jsonx.as_object(jsonx.field(obj, "$set"))
     person_src = F.when((F.col("event") == "$identify") & set_obj.isNotNull(), set_obj).otherwise(obj)
     cat = jsonx.string_field(obj, "feature_category")
@@ -314,7 +313,7 @@ def latest_profiles(events: DataFrame) -> DataFrame:
     combined map-side; only the final, small key set is gathered per person.
     """
     ident = events.where(F.col("event") == "$identify").select(
-        "event_id", "ts", norm("distinct_id").alias("distinct_id"), jsonx.as_object(jsonx.parse("properties")).alias("_o")
+        "event_id", "ts", norm("distinct_id").alias("distinct_id"), jsonx.parse_object("properties").alias("_o")
     )
     set_obj = jsonx.as_object(jsonx.field(F.col("_o"), "$set"))
     flat = F.map_filter(

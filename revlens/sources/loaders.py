@@ -46,10 +46,9 @@ def load_product_events(events: DataFrame) -> Loaded:
     Copies of an event id are one event; if they differ, the latest
     ``received_at`` wins, then the smallest properties text.
     """
-    props = jsonx.parse("properties")
     reason = first_failing(
         [
-            (F.col("properties").isNull() | jsonx.is_object(props), "properties is not a JSON object"),
+            (F.col("properties").isNull() | jsonx.parse_object("properties").isNotNull(), "properties is not a JSON object"),
             (strip("distinct_id") != "", "empty distinct_id"),
         ]
     )

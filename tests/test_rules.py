@@ -146,3 +146,13 @@ def test_usage_overage_example(spark):
     r = revenue.usage_overage(snaps, "2024-07-01").collect()[0]
     assert r.overage == Decimal("28800.00") and r.required_tier == "Enterprise" and r.included_assets == 10000
 
+
+
+def test_parse_object_only_accepts_objects(spark):
+    from revlens.functions import jsonx
+
+    rows = [(' \n{"a": 1}', True), ('{"a": {"b": [1]}}', True), ("[1, 2]", False), ('"text"', False), ("null", False),
+            ('{"a": ', False), ("", False), (None, False), ('{"a": 1} x', False), ("7", False)]
+    df = spark.createDataFrame(rows, "t string, want boolean")
+    got = df.select("want", jsonx.parse_object("t").isNotNull().alias("got")).collect()
+    assert all(r.want == r.got for r in got), got
