@@ -18,19 +18,22 @@ def parse(c: Column | str) -> Column:
     return F.try_parse_json(col)
 
 
-# A JSON object's first token is '{', after optional JSON white space.
-_OBJECT_START = r"^[ \t\n\r]*\{"
+# JSON white space, allowed around a value.
+_JSON_WS = " \t\n\r"
 
 
 def parse_object(c: Column | str) -> Column:
     """VARIANT of a JSON text column when the text is a JSON object, else NULL.
 
-    A text that parses and whose first token is ``{`` is an object; looking
-    at the text is much cheaper than asking the VARIANT for its schema,
-    which spells out every nested field.
+    A text that parses, starts with ``{`` and ends with ``}`` (JSON white
+    space aside) is an object; looking at the text is much cheaper than
+    asking the VARIANT for its schema, which spells out every nested field.
+    The end check also refuses text after the object, which the parser
+    alone would ignore.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(_OBJECT_START), F.try_parse_json(col))
+    bare = F.btrim(col, F.lit(_JSON_WS))
+    return F.when(bare.startswith("{") & bare.endswith("}"), F.try_parse_json(col))
 
 
 def _path(key: str) -> str:

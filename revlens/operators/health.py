@@ -23,7 +23,7 @@ def _ts(value: dt.datetime | str) -> F.Column:
 def feature_actions(events: DataFrame) -> DataFrame:
     """'Feature Used' events with their account domain and JSON feature_action."""
     used = events.where(F.col("event") == "Feature Used")
-    props = jsonx.parse("properties")
+    props = jsonx.parse_object("properties")
     return used.select(
         "event_id",
         "ts",
@@ -113,7 +113,7 @@ def engagement_segments(events: DataFrame, as_of="2024-07-01", ghost_days=45, st
     end = _ts(as_of)
     e = domain_events(events.where(F.col("ts") < end))
     action = F.when(
-        F.col("event") == "Feature Used", jsonx.string_field(jsonx.parse("properties"), "feature_action")
+        F.col("event") == "Feature Used", jsonx.string_field(jsonx.parse_object("properties"), "feature_action")
     )
     recent_error = action.isin(*ERROR_ACTIONS) & (F.col("ts") >= end - _days(risk_days))
     per = e.groupBy("domain").agg(
@@ -193,7 +193,7 @@ def net_promoter_score(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """NPS per plan segment from each person's latest in-product survey answer."""
     answers = events.where(F.col("event") == "Survey Answered").select(
         "event_id", "ts", norm("distinct_id").alias("person"),
-        jsonx.int_field(jsonx.parse("properties"), "score").alias("score"),
+        jsonx.int_field(jsonx.parse_object("properties"), "score").alias("score"),
     ).where(F.col("score").between(0, 10))
     latest = answers.groupBy("person").agg(F.max_by("score", F.struct("ts", "event_id")).alias("score"))
     plans = speaking_accounts(accounts).select("domain", F.lower("plan_name").alias("_plan"))

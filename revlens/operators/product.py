@@ -135,7 +135,7 @@ def feature_adoption(events: DataFrame) -> DataFrame:
     e = with_person(events).select(
         F.to_date("ts").alias("activity_date"),
         "person",
-        F.when(F.col("event") == "Feature Used", feature_of(jsonx.parse("properties"))).alias("feature"),
+        F.when(F.col("event") == "Feature Used", feature_of(jsonx.parse_object("properties"))).alias("feature"),
     )
     agg = (
         e.groupingSets([["activity_date"], ["activity_date", "feature"]], "activity_date", "feature")
@@ -154,7 +154,7 @@ def feature_adoption(events: DataFrame) -> DataFrame:
 def feature_uses(events: DataFrame) -> DataFrame:
     """Distinct 'Feature Used' events with category, action and load time."""
     used = distinct_events(events.where(F.col("event") == "Feature Used"))
-    p = jsonx.parse("properties")
+    p = jsonx.parse_object("properties")
     return used.select(
         jsonx.string_field(p, "feature_category").alias("feature_category"),
         jsonx.string_field(p, "feature_action").alias("feature_action"),
@@ -242,7 +242,7 @@ def activation_metrics(events: DataFrame) -> DataFrame:
     e = with_person(events)
     s = _signups(e)
     later = _after_signup(e, s, ["Onboarding Completed", "Feature Used", "Report Generated"])
-    action = F.when(F.col("event") == "Feature Used", jsonx.string_field(jsonx.parse("properties"), "feature_action"))
+    action = F.when(F.col("event") == "Feature Used", jsonx.string_field(jsonx.parse_object("properties"), "feature_action"))
     week_after = F.col("signup") + F.expr("INTERVAL 7 DAYS")
     per_person = later.groupBy("person").agg(
         F.max((F.col("event") == "Onboarding Completed").cast("int")).alias("_onb"),

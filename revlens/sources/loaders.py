@@ -64,7 +64,7 @@ def load_product_events(events: DataFrame) -> Loaded:
         )
         .select("event_id", "_r.*")
     )
-    p = jsonx.parse("properties")
+    p = jsonx.parse_object("properties")
     valid = one.select(
         "event_id",
         "distinct_id",
