@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import accounts as acc
 from revlens.operators import health, history, product, revenue
+from revlens.operators.calendar import date_dimension
 from revlens.plans import AS_OF
 from revlens.plans.accounts import upsert_accounts, upsert_contacts
 from revlens.sources import loaders
@@ -43,6 +44,7 @@ def daily_revops_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     written.append(("accounts", upsert_accounts(spark, tables_dir)))
     written.append(("contacts", upsert_contacts(spark, tables_dir)))
     put("conformed_accounts", acc.conform_accounts(f.accounts))
+    put("dim_date", date_dimension(spark, as_of))
     put("company_history", history.scd2_history(f.account_snapshots))
     put("mrr_by_month", revenue.mrr_by_month(f.subscriptions, as_of))
     put("mrr_waterfall", revenue.mrr_waterfall(f.subscriptions, as_of))

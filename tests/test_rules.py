@@ -156,3 +156,19 @@ def test_parse_object_only_accepts_objects(spark):
     df = spark.createDataFrame(rows, "t string, want boolean")
     got = df.select("want", jsonx.parse_object("t").isNotNull().alias("got")).collect()
     assert all(r.want == r.got for r in got), got
+
+
+def test_date_dimension_days_and_flags(spark):
+    from revlens.operators.calendar import date_dimension
+
+    cal = date_dimension(spark, "2024-07-01")
+    assert cal.count() == 1096
+    rows = {r.date_day: r for r in cal.where(F.col("date_day").isin("2024-03-31", "2024-07-01", "2024-02-29")).collect()}
+    q_end = rows[dt.date(2024, 3, 31)]
+    assert (q_end.day_name, q_end.day_of_week, q_end.is_weekend, q_end.is_month_end, q_end.is_quarter_end) == ("Sunday", 6, True, True, True)
+    run_day = rows[dt.date(2024, 7, 1)]
+    assert (run_day.day_of_week, run_day.week_of_year, run_day.quarter, run_day.month_name) == (0, 27, 3, "July")
+    leap = rows[dt.date(2024, 2, 29)]
+    assert leap.is_month_end and not leap.is_quarter_end
+    first, last = cal.agg(F.min("date_day"), F.max("date_day")).first()
+    assert (first, last) == (dt.date(2022, 7, 2), dt.date(2025, 7, 1))
