@@ -17,9 +17,9 @@ def account_domains(accounts: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def unique_names(accounts: DataFrame) -> DataFrame:
-    """Normalised company names that belong to exactly one domain: (name_key, domain)."""
-    named = accounts.select(norm_name("company_name").alias("name_key"), norm("domain").alias("domain")).where(
+def unique_names(accounts: DataFrame, form=norm_name) -> DataFrame:
+    """Company names in ``form`` that belong to exactly one domain: (name_key, domain)."""
+    named = accounts.select(form("company_name").alias("name_key"), norm("domain").alias("domain")).where(
         F.col("domain").isNotNull() & (F.col("domain") != "") & F.col("name_key").isNotNull()
     )
     return (
@@ -226,8 +226,8 @@ def account_timeline(f) -> DataFrame:
         "domain", F.col("charge_date").cast("timestamp").alias("ts"), F.lit("billing").alias("layer"),
         F.concat(F.lit("charge_"), F.col("status")).alias("activity"), F.col("amount").cast(MONEY).alias("amount"),
     )
-    names = unique_names(f.accounts)
-    sales = f.sales_calls.select(norm_name("prospect_company").alias("name_key"), "call_date", "call_type").join(
+    names = unique_names(f.accounts, form=norm)
+    sales = f.sales_calls.select(norm("prospect_company").alias("name_key"), "call_date", "call_type").join(
         names, "name_key"
     ).select(
         "domain", F.col("call_date").alias("ts"), F.lit("sales").alias("layer"), F.col("call_type").alias("activity"),
