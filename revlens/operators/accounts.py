@@ -30,22 +30,30 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*key).agg(F.max_by(row, by).alias("_r")).select(*key, "_r.*")
 
 
-def speaking_accounts(accounts: DataFrame) -> DataFrame:
+def speaking_accounts(accounts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per normalised domain; ``domain`` holds the normalised key.
 
-    Rows with a NULL or empty domain are skipped.  Adds ``name_key``, the
-    company name in the form sales calls are matched on.
+    Rows with a NULL or empty domain are skipped.  ``columns`` names the
+    columns to carry (all by default): the row is picked with ``max_by``
+    over a struct, which keeps every carried column alive down to the scan,
+    so callers that need a few columns should name them.  Adds
+    ``name_key``, the company name in the form sales calls are matched on,
+    when ``company_name`` is carried.
     """
-    keyed = accounts.withColumn("domain", norm("domain")).where(
+    carried = [c for c in (accounts.columns if columns is None else columns) if c not in ("domain", "updated_at", "account_id")]
+    keyed = accounts.select(norm("domain").alias("domain"), "updated_at", "account_id", *carried).where(
         F.col("domain").isNotNull() & (F.col("domain") != "")
     )
     latest = latest_per_key(keyed, ["domain"], ["updated_at", "account_id"])
-    return latest.withColumn("name_key", norm_name("company_name"))
+    if "company_name" in carried:
+        latest = latest.withColumn("name_key", norm_name("company_name"))
+    return latest
 
 
-def customers(accounts: DataFrame) -> DataFrame:
+def customers(accounts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Speaking accounts whose lifecycle stage makes them paying customers."""
-    return speaking_accounts(accounts).where(F.col("lifecycle_stage").isin(*CUSTOMER_STAGES))
+    carried = None if columns is None else [*columns, "lifecycle_stage"]
+    return speaking_accounts(accounts, carried).where(F.col("lifecycle_stage").isin(*CUSTOMER_STAGES))
 
 
 # Lifecycle stage in each layer's vocabulary:

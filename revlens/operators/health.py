@@ -74,7 +74,7 @@ def at_risk_accounts(
     """
     end = _ts(as_of)
     start = end - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(days))
-    cust = customers(accounts).select("domain", "company_name", "lifecycle_stage", "name_key")
+    cust = customers(accounts, ["company_name"]).select("domain", "company_name", "lifecycle_stage", "name_key")
     errors = error_counts(events, start, end)
     urgent = urgent_ticket_counts(tickets, as_of)
     flagged = (
@@ -196,7 +196,7 @@ def net_promoter_score(events: DataFrame, accounts: DataFrame) -> DataFrame:
         jsonx.int_field(jsonx.parse_object("properties"), "score").alias("score"),
     ).where(F.col("score").between(0, 10))
     latest = answers.groupBy("person").agg(F.max_by("score", F.struct("ts", "event_id")).alias("score"))
-    plans = speaking_accounts(accounts).select("domain", F.lower("plan_name").alias("_plan"))
+    plans = speaking_accounts(accounts, ["plan_name"]).select("domain", F.lower("plan_name").alias("_plan"))
     scored = latest.withColumn("domain", event_domain(F.col("person"))).join(plans, "domain", "left")
     seg = scored.select(F.coalesce("_plan", F.lit("unknown")).alias("segment"), "score")
     per = seg.groupBy("segment").agg(
@@ -258,7 +258,7 @@ def risk_review_queue(at_risk: DataFrame, accounts: DataFrame, subs: DataFrame,
 def account_health_overview(accounts, events, tickets, subs, as_of="2024-07-01") -> DataFrame:
     """One row per customer domain: MRR, engagement segment, churn score, open tickets, recent errors."""
     end = _ts(as_of)
-    cust = customers(accounts).select("domain", "company_name", "lifecycle_stage")
+    cust = customers(accounts, ["company_name"]).select("domain", "company_name", "lifecycle_stage")
     mrr = live_mrr_by_domain(accounts, subs, as_of)
     seg = engagement_segments(events, as_of).select("domain", "segment")
     score = churn_score(events, as_of).select("domain", F.col("score").alias("churn_score"))
@@ -297,7 +297,7 @@ def mrr_by_engagement_segment(overview: DataFrame) -> DataFrame:
 def expansion_candidates(accounts, events, calls, as_of="2024-07-01", days=30, min_active_days=20) -> DataFrame:
     """Customers active on at least ``min_active_days`` of the last ``days`` days with a buying signal on a call."""
     end = _ts(as_of)
-    cust = customers(accounts).select("domain", "company_name", "name_key")
+    cust = customers(accounts, ["company_name"]).select("domain", "company_name", "name_key")
     active = (
         domain_events(events.where((F.col("ts") >= end - _days(days)) & (F.col("ts") < end)))
         .groupBy("domain")

@@ -40,7 +40,7 @@ def hash_ad_conversions(conversions: DataFrame) -> DataFrame:
 
 def match_conversions(conversions: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each distinct conversion with ``matched``: its hashed e-mail belongs to a contact."""
-    c = conversions.dropDuplicates(["event_id"]).select("event_id", "event_name", hashed(F.col("user_data.email")).alias("em"))
+    c = conversions.select("event_id", "event_name", hashed(F.col("user_data.email")).alias("em")).dropDuplicates(["event_id"])
     known = contacts.select(hashed(F.col("email")).alias("em")).where(F.col("em").isNotNull()).distinct()
     hits = c.join(known, "em", "left_semi").select("event_id").withColumn("matched", F.lit(True))
     return c.join(hits, "event_id", "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
@@ -83,13 +83,13 @@ def attribute_revenue(conversions: DataFrame, touches: DataFrame, lookback_days:
     span = lookback_days * 86_400_000_000
     conv = (
         conversions.where(F.col("event_name").isin(*REVENUE_EVENTS))
-        .dropDuplicates(["event_id"])
         .select(
             "event_id",
             norm(F.col("user_data.email")).alias("person"),
             F.timestamp_seconds("event_time").alias("time"),
             F.col("custom_data.value").alias("value"),
         )
+        .dropDuplicates(["event_id"])
         .where(F.col("value").isNotNull() & (F.col("value") != 0))
     )
     tch = touches.select(norm("email").alias("person"), "channel", "touch_id", "touched_at").where(
