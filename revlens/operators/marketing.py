@@ -68,8 +68,10 @@ def ad_funnel(conversions: DataFrame, steps=AD_FUNNEL) -> DataFrame:
     return ordered_funnel(c, "person", "event_name", "ts", steps)
 
 
-def attribute_revenue(conversions: DataFrame, touches: DataFrame, lookback_days: int = 30) -> DataFrame:
-    """First-touch, last-touch and linear credit of conversion revenue to channels.
+def attribution_credits(conversions: DataFrame, touches: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Per model, conversion and channel: the share of the conversion credited.
+
+    Columns: model, event_id, channel, share, value, time.
 
     For every conversion and every channel its person was touched on, the
     touches of that channel in [time - lookback, time] are counted, and the
@@ -116,23 +118,73 @@ def attribute_revenue(conversions: DataFrame, touches: DataFrame, lookback_days:
         F.min(touch_key).over(w).alias("first"),
         F.max(touch_key).over(w).alias("last"),
     ).where(F.col("_probe") & (F.col("n") > 0))
-    # Per conversion: total touches, earliest and latest touch over its channels.
-    totals = per_channel.groupBy("event_id").agg(
-        F.sum("n").alias("total"), F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    linear = per_channel.join(totals.select("event_id", "total"), "event_id").select(
-        F.lit("linear").alias("model"), "event_id", "channel", (F.col("n") / F.col("total")).alias("share")
+    # Per conversion (a handful of channel rows): total touches, earliest and latest touch.
+    by_conv = Window.partitionBy("event_id")
+    ranked = per_channel.select(
+        "event_id", "channel", "n", "first", "last",
+        F.sum("n").over(by_conv).alias("_total"),
+        F.min("first").over(by_conv).alias("_first"),
+        F.max("last").over(by_conv).alias("_last"),
     )
-    first = totals.select(F.lit("first").alias("model"), "event_id", F.col("first.channel").alias("channel"), F.lit(1.0).alias("share"))
-    last = totals.select(F.lit("last").alias("model"), "event_id", F.col("last.channel").alias("channel"), F.lit(1.0).alias("share"))
-    credited = linear.unionByName(first).unionByName(last)
-    none = conv.join(totals.select("event_id"), "event_id", "left_anti").select("event_id")
-    unattributed = none.select(
-        F.explode(F.array(F.lit("first"), F.lit("last"), F.lit("linear"))).alias("model"),
-        "event_id", F.lit(UNATTRIBUTED).alias("channel"), F.lit(1.0).alias("share"),
+
+    def credit(model: str, channel: F.Column, share: F.Column) -> F.Column:
+        return F.struct(F.lit(model).alias("model"), channel.alias("channel"), share.cast("double").alias("share"))
+
+    # Each channel row gives its linear share, and the first / last credit if it holds that touch.
+    offered = F.array(
+        credit("linear", F.col("channel"), F.col("n") / F.col("_total")),
+        F.when(F.col("first") == F.col("_first"), credit("first", F.col("channel"), F.lit(1.0))),
+        F.when(F.col("last") == F.col("_last"), credit("last", F.col("channel"), F.lit(1.0))),
     )
-    allc = credited.unionByName(unattributed).join(conv.select("event_id", "value"), "event_id")
-    return allc.groupBy("model", "channel").agg(
+    credits = ranked.select("event_id", F.explode(F.filter(offered, lambda c: c.isNotNull())).alias("_c"))
+    unattributed = F.array(*[credit(m, F.lit(UNATTRIBUTED), F.lit(1.0)) for m in ("first", "last", "linear")])
+    joined = conv.select("event_id", "value", "time").join(credits, "event_id", "left")
+    return joined.select(
+        "event_id", "value", "time",
+        F.explode(F.when(F.col("_c").isNull(), unattributed).otherwise(F.array("_c"))).alias("_c"),
+    ).select(F.col("_c.model").alias("model"), "event_id", F.col("_c.channel").alias("channel"), F.col("_c.share").alias("share"), "value", "time")
+
+
+def attribute_revenue(conversions: DataFrame, touches: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """First-touch, last-touch and linear credit of conversion revenue to channels."""
+    return attribution_credits(conversions, touches, lookback_days).groupBy("model", "channel").agg(
         F.sum("share").alias("credited_conversions"),
         F.sum(F.col("share") * F.col("value").cast("double")).alias("revenue"),
     )
+
+
+def channel_return_on_spend(
+    conversions: DataFrame, touches: DataFrame, model: str = "linear", lookback_days: int = 30
+) -> DataFrame:
+    """Per channel and month: touches, spend, attributed conversions and revenue, and revenue per unit spent.
+
+    Spend counts in the month of the touch and revenue in the month of the
+    conversion (UTC), credited by ``model``.  Both sides are reduced to one
+    row per (channel, month) before they meet.  A channel-month without
+    spend has ``return_on_spend`` NULL; revenue without a touch shows under
+    'unattributed'.
+    """
+    credits = attribution_credits(conversions, touches, lookback_days).where(F.col("model") == model)
+    revenue = credits.groupBy("channel", F.trunc("time", "month").alias("month")).agg(
+        F.sum("share").alias("credited_conversions"),
+        F.sum(F.col("share") * F.col("value").cast("double")).alias("attributed_revenue"),
+    )
+    spend = touches.groupBy("channel", F.trunc("touched_at", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("touches"), F.sum("cost").alias("spend")
+    )
+    r = revenue.alias("r")
+    both = spend.alias("s").join(
+        r, F.col("s.channel").eqNullSafe(F.col("r.channel")) & F.col("s.month").eqNullSafe(F.col("r.month")), "full"
+    )
+    spent = F.coalesce(F.col("spend"), F.lit(0)).cast("decimal(18,2)")
+    return both.select(
+        F.coalesce("s.month", "r.month").alias("month"),
+        F.coalesce("s.channel", "r.channel").alias("channel"),
+        F.coalesce("touches", F.lit(0)).cast("bigint").alias("touches"),
+        spent.alias("spend"),
+        F.coalesce("credited_conversions", F.lit(0.0)).alias("credited_conversions"),
+        F.coalesce("attributed_revenue", F.lit(0.0)).alias("attributed_revenue"),
+        F.try_divide(F.coalesce("attributed_revenue", F.lit(0.0)), F.when(spent > 0, spent.cast("double"))).alias(
+            "return_on_spend"
+        ),
+    )

@@ -33,3 +33,9 @@ def attribute_revenue(spark: SparkSession, tables_dir: str, lookback_days: int =
     """First-touch, last-touch and linear attribution of ad-reported revenue."""
     f = Feeds(spark, tables_dir)
     return ops.attribute_revenue(f.ad_conversions, f.marketing_touches, lookback_days)
+
+
+def revenue_by_channel_spend(spark: SparkSession, tables_dir: str, model: str = "linear", lookback_days: int = 30) -> DataFrame:
+    """Return on marketing spend per channel and month: touch cost against attributed ad revenue."""
+    f = Feeds(spark, tables_dir)
+    return ops.channel_return_on_spend(f.ad_conversions, f.marketing_touches, model, lookback_days)

@@ -165,3 +165,19 @@ def test_call_signals_gram_join_equals_broadcast(spark, data_dir):
     grams = sales.extract_call_signals(both, phrases, broadcast_limit=0)
     assert canon_rows(plain.collect()) == canon_rows(grams.collect())
     assert plain.where("call_id = 9000002").count() == 1
+
+
+def test_channel_return_on_spend_keeps_spend_and_revenue(spark, data_dir):
+    f = Feeds(spark, _sf(data_dir))
+    for model in ("first", "last", "linear"):
+        per_month = marketing.channel_return_on_spend(f.ad_conversions, f.marketing_touches, model)
+        per_channel = {r.channel: r.revenue for r in marketing.attribute_revenue(f.ad_conversions, f.marketing_touches).where(F.col("model") == model).collect()}
+        got = {r.channel: r.revenue for r in per_month.groupBy("channel").agg(F.sum("attributed_revenue").alias("revenue")).collect()}
+        for channel, revenue in per_channel.items():
+            assert abs(got[channel] - revenue) < 1e-6 * max(1.0, revenue), (model, channel)
+        assert sum(v for c, v in got.items() if c not in per_channel) == 0
+        spend = per_month.agg(F.sum("spend"), F.sum("touches")).first()
+        feed = f.marketing_touches.agg(F.sum("cost"), F.count(F.lit(1))).first()
+        assert spend[0] == feed[0] and spend[1] == feed[1]
+        zero = per_month.where(F.col("spend") == 0)
+        assert zero.where(F.col("return_on_spend").isNotNull()).count() == 0
