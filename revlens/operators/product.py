@@ -16,6 +16,7 @@ from revlens.functions import jsonx
 from revlens.functions.numbers import ratio
 from revlens.functions.text import norm
 from revlens.operators.timeline import gap_sessions
+from revlens.sources.store import cut_lineage
 
 ANONYMOUS = "anonymous"
 ERROR_ACTIONS = ("export_failed_error", "remediation_failed_error")
@@ -70,12 +71,16 @@ def ordered_funnel(steps_df: DataFrame, person: str, name: str, time: str, steps
     Step k is reached at the person's first step-k event at or after the time
     step k-1 was reached.  Each step is one join of that step's events with
     the people who reached the previous step, then a minimum per person, so no
-    person's events are ever collected together.
+    person's events are ever collected together.  The funnel events (three
+    columns of the few event types that are steps) are checkpointed once, so
+    the event table is scanned once however many steps there are.
     """
     spark = steps_df.sparkSession
-    relevant = steps_df.where(F.col(name).isin(*steps)).select(
-        F.col(person).alias("_p"), F.col(name).alias("_e"), F.col(time).alias("_t")
-    ).where(F.col("_p").isNotNull())
+    relevant = cut_lineage(
+        steps_df.where(F.col(name).isin(*steps))
+        .select(F.col(person).alias("_p"), F.col(name).alias("_e"), F.col(time).alias("_t"))
+        .where(F.col("_p").isNotNull())
+    )
     reached = relevant.where(F.col("_e") == steps[0]).groupBy("_p").agg(F.min("_t").alias("_at"))
     counts = [reached.agg(F.count(F.lit(1)).alias("people")).select(F.lit(1).alias("step"), "people")]
     for k, step in enumerate(steps[1:], start=2):
