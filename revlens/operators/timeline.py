@@ -111,20 +111,15 @@ def asof_attach(
     both = h.withColumn("_f", F.lit(None).cast(f.schema["_f"].dataType)).unionByName(f)
     both = both.withColumn("_bucket", F.date_trunc("month", "_t"))
     order = ["_t", "_side", "_tb"]
-    # Last version inside each bucket, then the version carried in from earlier buckets.
-    per_bucket = (
-        both.where(F.col("_side") == 0)
-        .groupBy("_k", "_bucket")
-        .agg(F.max_by("_v", F.struct("_t", "_tb")).alias("_last"))
+    # One row per key and bucket holding history or facts: the bucket's last
+    # version (NULL where it has facts only), then the version carried in
+    # from earlier buckets.
+    is_hist = F.col("_side") == 0
+    per_bucket = both.groupBy("_k", "_bucket").agg(
+        F.max_by(F.when(is_hist, F.col("_v")), F.when(is_hist, F.struct("_t", "_tb"))).alias("_last")
     )
-    fact_buckets = both.where(F.col("_side") == 1).select("_k", "_bucket").distinct()
-    # Buckets with facts but no history still need the version carried in.
-    all_buckets = per_bucket.select("_k", "_bucket").unionByName(fact_buckets).distinct()
     w_all = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        all_buckets.join(per_bucket, ["_k", "_bucket"], "left")
-        .select("_k", "_bucket", F.last("_last", ignorenulls=True).over(w_all).alias("_in"))
-    )
+    carried = per_bucket.select("_k", "_bucket", F.last("_last", ignorenulls=True).over(w_all).alias("_in"))
     w_in = Window.partitionBy("_k", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     inside = both.withColumn("_cur", F.last("_v", ignorenulls=True).over(w_in)).where(F.col("_side") == 1)
     out = inside.join(carried, ["_k", "_bucket"], "left").withColumn("_v", F.coalesce("_cur", "_in"))
