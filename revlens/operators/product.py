@@ -289,9 +289,15 @@ def trial_conversion(events: DataFrame) -> DataFrame:
 
 
 def stage_velocity(events: DataFrame) -> DataFrame:
-    """Days from a person's first MQL signal to the next sales-qualified signal."""
-    e = with_person(events).where(
-        F.col("event").isin("User Signed Up", "Onboarding Completed", "Upgrade Prompt Clicked")
+    """Days from a person's first MQL signal to the next sales-qualified signal.
+
+    The three stage events are checkpointed once (person, event, time) and
+    both passes read them, so the event table is scanned once.
+    """
+    e = cut_lineage(
+        with_person(events)
+        .where(F.col("event").isin("User Signed Up", "Onboarding Completed", "Upgrade Prompt Clicked"))
+        .select("person", "event", "ts")
     )
     firsts = e.groupBy("person").agg(
         F.min(F.when(F.col("event") == "User Signed Up", F.col("ts"))).alias("first_lead_at"),
