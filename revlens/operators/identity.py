@@ -63,10 +63,13 @@ def identity_crosswalk(accounts: DataFrame, layers: dict[str, F.Column | str], f
         .select(F.lit("d").alias("kind"), F.col("domain").alias("value"), "domain")
         .unionByName(unique_names(accounts).select(F.lit("n").alias("kind"), F.col("name_key").alias("value"), "domain"))
     )
-    hits = exploded.join(resolvable, ["kind", "value"]).groupBy("layer", "key_value").agg(
-        F.min_by(F.struct("domain", "method"), "rank").alias("_best")
+    # Every key keeps at least its own value as a candidate, so a left join
+    # keeps unresolved keys; their best match is NULL (unmatched ranks are NULL).
+    matched = F.col("domain").isNotNull()
+    best = exploded.join(resolvable, ["kind", "value"], "left").groupBy("layer", "key_value").agg(
+        F.min_by(F.when(matched, F.struct("domain", "method")), F.when(matched, F.col("rank"))).alias("_best")
     )
-    return keys.join(hits, ["layer", "key_value"], "left").select(
+    return best.select(
         "layer", "key_value", F.col("_best.domain").alias("domain"), F.col("_best.method").alias("method")
     )
 
