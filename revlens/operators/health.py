@@ -22,8 +22,8 @@ def _ts(value: dt.datetime | str) -> F.Column:
 
 def feature_actions(events: DataFrame) -> DataFrame:
     """'Feature Used' events with their account domain and JSON feature_action."""
-    used = events.where(F.col("event") == "Feature Used")
-    props = jsonx.parse_object("properties")
+    used = events.where(F.col("event") == "Feature Used").withColumn("_p", jsonx.parse_object("properties"))
+    props = F.col("_p")
     return used.select(
         "event_id",
         "ts",
@@ -111,10 +111,10 @@ def engagement_segments(events: DataFrame, as_of="2024-07-01", ghost_days=45, st
     only for 'Feature Used' rows.
     """
     end = _ts(as_of)
-    e = domain_events(events.where(F.col("ts") < end))
-    action = F.when(
-        F.col("event") == "Feature Used", jsonx.string_field(jsonx.parse_object("properties"), "feature_action")
+    e = domain_events(events.where(F.col("ts") < end)).withColumn(
+        "_p", F.when(F.col("event") == "Feature Used", jsonx.parse_object("properties"))
     )
+    action = jsonx.string_field(F.col("_p"), "feature_action")
     recent_error = action.isin(*ERROR_ACTIONS) & (F.col("ts") >= end - _days(risk_days))
     per = e.groupBy("domain").agg(
         F.min("ts").alias("first_seen"),
@@ -192,8 +192,9 @@ def error_day_streaks(events: DataFrame, min_days: int = 14) -> DataFrame:
 def net_promoter_score(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """NPS per plan segment from each person's latest in-product survey answer."""
     answers = events.where(F.col("event") == "Survey Answered").select(
-        "event_id", "ts", norm("distinct_id").alias("person"),
-        jsonx.int_field(jsonx.parse_object("properties"), "score").alias("score"),
+        "event_id", "ts", norm("distinct_id").alias("person"), jsonx.parse_object("properties").alias("_p")
+    ).select(
+        "event_id", "ts", "person", jsonx.int_field(F.col("_p"), "score").alias("score"),
     ).where(F.col("score").between(0, 10))
     latest = answers.groupBy("person").agg(F.max_by("score", F.struct("ts", "event_id")).alias("score"))
     plans = speaking_accounts(accounts, ["plan_name"]).select("domain", F.lower("plan_name").alias("_plan"))

@@ -40,16 +40,22 @@ def flatten_events(events: DataFrame) -> DataFrame:
     ``$identify`` events read plan and company from their ``$set`` object
     when it is present.  A missing feature_name is category_action.
     """
-    obj = jsonx.parse_object("properties")
+    # The parsed object and the object holding plan and company are columns
+    # of their own, so each row's JSON is parsed once, not once per field.
+    parsed = distinct_events(events).withColumn("_o", jsonx.parse_object("properties"))
+    obj = F.col("_o")
     set_obj = jsonx.as_object(jsonx.field(obj, "$set"))
-    person_src = F.when((F.col("event") == "$identify") & set_obj.isNotNull(), set_obj).otherwise(obj)
+    parsed = parsed.withColumn(
+        "_s", F.when((F.col("event") == "$identify") & set_obj.isNotNull(), set_obj).otherwise(obj)
+    )
+    person_src = F.col("_s")
     cat = jsonx.string_field(obj, "feature_category")
     act = jsonx.string_field(obj, "feature_action")
     name = F.coalesce(
         jsonx.string_field(obj, "feature_name"),
         F.when(cat.isNotNull() & act.isNotNull(), F.concat(cat, F.lit("_"), act)),
     )
-    return distinct_events(events).select(
+    return parsed.select(
         "event_id",
         "distinct_id",
         "event",
@@ -137,10 +143,16 @@ def feature_of(obj: Column) -> Column:
 
 def feature_adoption(events: DataFrame) -> DataFrame:
     """Daily active people overall (feature NULL) and per feature, with each feature's share."""
-    e = with_person(events).select(
-        F.to_date("ts").alias("activity_date"),
-        "person",
-        F.when(F.col("event") == "Feature Used", feature_of(jsonx.parse_object("properties"))).alias("feature"),
+    # The properties are parsed once into their own column: the feature
+    # reads three fields, and an inline parse would run once per reference.
+    e = (
+        with_person(events)
+        .select(
+            F.to_date("ts").alias("activity_date"),
+            "person",
+            F.when(F.col("event") == "Feature Used", jsonx.parse_object("properties")).alias("_p"),
+        )
+        .select("activity_date", "person", feature_of(F.col("_p")).alias("feature"))
     )
     agg = (
         e.groupingSets([["activity_date"], ["activity_date", "feature"]], "activity_date", "feature")
@@ -158,8 +170,10 @@ def feature_adoption(events: DataFrame) -> DataFrame:
 
 def feature_uses(events: DataFrame) -> DataFrame:
     """Distinct 'Feature Used' events with category, action and load time."""
-    used = distinct_events(events.where(F.col("event") == "Feature Used"))
-    p = jsonx.parse_object("properties")
+    used = distinct_events(events.where(F.col("event") == "Feature Used")).select(
+        jsonx.parse_object("properties").alias("_p")
+    )
+    p = F.col("_p")
     return used.select(
         jsonx.string_field(p, "feature_category").alias("feature_category"),
         jsonx.string_field(p, "feature_action").alias("feature_action"),
@@ -246,8 +260,10 @@ def activation_metrics(events: DataFrame) -> DataFrame:
     """Per weekly signup cohort: onboarding, 7-day activation and median minutes to first report."""
     e = with_person(events)
     s = _signups(e)
-    later = _after_signup(e, s, ["Onboarding Completed", "Feature Used", "Report Generated"])
-    action = F.when(F.col("event") == "Feature Used", jsonx.string_field(jsonx.parse_object("properties"), "feature_action"))
+    later = _after_signup(e, s, ["Onboarding Completed", "Feature Used", "Report Generated"]).withColumn(
+        "_p", F.when(F.col("event") == "Feature Used", jsonx.parse_object("properties"))
+    )
+    action = jsonx.string_field(F.col("_p"), "feature_action")
     week_after = F.col("signup") + F.expr("INTERVAL 7 DAYS")
     per_person = later.groupBy("person").agg(
         F.max((F.col("event") == "Onboarding Completed").cast("int")).alias("_onb"),

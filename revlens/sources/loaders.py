@@ -64,7 +64,9 @@ def load_product_events(events: DataFrame) -> Loaded:
         )
         .select("event_id", "_r.*")
     )
-    p = jsonx.parse_object("properties")
+    # Parsed once into a column of its own rather than once per field read.
+    one = one.withColumn("_p", jsonx.parse_object("properties"))
+    p = F.col("_p")
     valid = one.select(
         "event_id",
         "distinct_id",
