@@ -55,10 +55,36 @@ def canon_rows(rows) -> Counter:
     return Counter(tuple(_canon(v) for v in r) for r in rows)
 
 
+def _close(x, y) -> bool:
+    """Equal values; floats within one step of the six-decimal rounding."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1.5e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y))
+    return x == y
+
+
+def _pair_close(only_a: list, only_b: list) -> tuple[list, list]:
+    """Drop pairs of left-over rows that differ only by float rounding.
+
+    Rounding to six decimals puts two nearly equal floats on either side of
+    a rounding edge now and then; such rows are paired here instead.
+    """
+    rest_b = list(only_b)
+    rest_a = []
+    for row in only_a:
+        for i, other in enumerate(rest_b):
+            if _close(row, other):
+                del rest_b[i]
+                break
+        else:
+            rest_a.append(row)
+    return rest_a, rest_b
+
+
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     a, b = canon_rows(spark_rows), canon_rows(duck_rows)
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
+    only_a, only_b = _pair_close(list((a - b).elements()), list((b - a).elements()))
     if not only_a and not only_b:
         return ""
-    return f"spark-only {sum((a - b).values())}: {only_a}\nsql-only {sum((b - a).values())}: {only_b}"
+    return f"spark-only {len(only_a)}: {only_a[:limit]}\nsql-only {len(only_b)}: {only_b[:limit]}"
