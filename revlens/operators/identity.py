@@ -86,7 +86,7 @@ CROSSWALK_KEYS = {
 }
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component: (node, component).
 
     Label propagation with pointer jumping: every round each node takes the
@@ -98,7 +98,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = cut_lineage(und.where(F.col("src") != F.col("dst")).distinct())
     labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = und.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
         step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
@@ -110,8 +110,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def identity_clusters(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
