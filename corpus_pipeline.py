@@ -35,13 +35,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     findings, _ = secret_scan.scan_versions(docs, path_col="doc_id")
     found = findings.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).distinct()
     rows = docs.withColumn("_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(found, "_blob", "left")
-    clean = secret_scan.redact(F.col("text"), F.col("_spans"))
     changed = F.col("_spans").isNotNull()
-    new = {
-        "n_chars": F.when(changed, F.length(clean).cast("long")).otherwise(F.col("n_chars")),
-        "text": F.when(changed, clean).otherwise(F.col("text")),
-    }
-    return rows.select(*(new[name].alias(name) if name in new else F.col(name) for name in docs.columns))
+    clean = F.when(changed, secret_scan.redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
+    rows = rows.withColumn("text", clean)
+    return rows.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
