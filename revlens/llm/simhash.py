@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.identity import connected_components
+from revlens.llm.components import components
 from revlens.sources.store import cut_lineage
 
 SEED = 42
@@ -160,8 +160,7 @@ def near_duplicates(
     prints = cut_lineage(docs.select(F.col(id_col).alias("_id"), simhash(F.col(text_col), shingle).alias("fingerprint")))
     groups = prints.groupBy("fingerprint").agg(F.min("_id").alias("first_id"))
     links = cut_lineage(linked_fingerprints(groups.select("fingerprint"), max_bits))
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    joined = connected_components(nodes, links).withColumnRenamed("node", "fingerprint")
+    joined = components(links).withColumnRenamed("node", "fingerprint")
     members = groups.join(joined, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
