@@ -20,9 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.components import components
 from revlens.llm.staging import staged
 from revlens.llm.vectors import matrix, usable, width_of
-from revlens.operators.identity import connected_components
 
 BITS = 64
 PARTS = 4
@@ -166,8 +166,7 @@ def near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
         "vector-links",
     )
     edges = found.where("id <> linked_id").select(F.col("id").alias("src"), F.col("linked_id").alias("dst")).distinct()
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    joined = connected_components(nodes, edges).withColumnRenamed("node", "id")
+    joined = components(edges).withColumnRenamed("node", "id")
     per_vector = (
         distinct.select("same", "id", "copies")
         .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
