@@ -130,7 +130,7 @@ def learn_ranking(
             yield pd.DataFrame({"id": batch["_id"], "good": batch["good"], "row": [features(t).tolist() for t in batch["text"]]})
 
     id_type = drawn.schema["_id"].dataType.simpleString()
-    found = texts.mapInPandas(measure, f"id {id_type}, good boolean, row array<double>").toPandas()
+    found = texts.mapInPandas(measure, f"id {id_type}, good boolean, row array<double>").toArrow().to_pandas()
     if found.empty:
         return fit_ranking(np.zeros((0, FEATURES)), np.zeros(0, dtype=bool))
     found = found.sort_values("id", kind="stable")

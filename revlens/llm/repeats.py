@@ -29,7 +29,7 @@ OFFSETS = LENGTH - GRAM + 1  # places of an anchor in a string
 BEFORE = OFFSETS - 1
 COLUMNS = BEFORE + LENGTH
 PIECE = 1 << 20
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 ROWS_AT_ONCE = 20_000
 OUTSIDE = 256
 
@@ -70,9 +70,9 @@ def filter_of(hashes: DataFrame) -> np.ndarray:
     """Bitmap of fixed size with a bit for each value of column ``h``; it lets through all of them and few others."""
     slot = F.pmod("h", F.lit(FILTER_BITS))
     words = hashes.select((F.floor(slot / 64)).alias("word"), F.expr(f"shiftleft(1L, int(pmod(h, {FILTER_BITS}) % 64))").alias("bit"))
-    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bitmap[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return bitmap
 
 

@@ -132,7 +132,7 @@ def near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
         rows.where("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
         "vectors",
     )
-    sample = distinct.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(LEARNING_ROWS).toPandas()
+    sample = distinct.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(LEARNING_ROWS).toArrow().to_pandas()
     mean, projection = learn_rotation(unit_rows(matrix(sample["vector"], width)))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
