@@ -14,6 +14,7 @@ are repeated strings; no suffix is sorted again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,11 @@ ROWS_AT_ONCE = 20_000
 OUTSIDE = 256
 
 
-def anchors(data: bytes) -> np.ndarray:
-    """Positions of the leftmost least k-gram of every ``LENGTH``-byte string in the data."""
+def anchors(data: bytes, ends: list[int]) -> np.ndarray:
+    """Positions of the leftmost least k-gram of every ``LENGTH``-byte string in joined texts with the given ends."""
+    inside = np.ones(len(data), dtype=bool)
+    for end in ends:
+        inside[max(0, end - LENGTH + 1) : end] = False
     found = []
     for start in range(0, max(0, len(data) - LENGTH + 1), PIECE):
         part = np.frombuffer(data, dtype=np.uint8, count=min(PIECE + LENGTH - 1, len(data) - start), offset=start)
@@ -51,7 +55,8 @@ def anchors(data: bytes) -> np.ndarray:
         behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         strings = len(part) - LENGTH + 1
         least = np.minimum(behind[:strings], ahead[OFFSETS - 1 : OFFSETS - 1 + strings]) & np.uint64(2 * PIECE - 1)
-        found.append(start + np.unique(least).astype(np.int64))
+        least = least[inside[start : start + strings]]
+        found.append(start + least[np.flatnonzero(np.diff(least, prepend=np.uint64(2 * PIECE)))].astype(np.int64))
     return np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.int64)
 
 
@@ -91,34 +96,59 @@ def places(text_hash: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)).view(np.int64)
 
 
-def scan(texts: DataFrame, row: Callable[[int, bytes], pd.DataFrame | None], schema: str) -> DataFrame:
-    """Run ``row`` on every text's (hash, bytes) and put the frames together."""
+@dataclass(frozen=True)
+class Piece:
+    """Joined texts with their anchors; of each anchor, its place and its text's hash, start and end."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            frames, size = [], 0
-            for text_hash, text in zip(batch["text_hash"], batch["text"], strict=True):
-                frame = row(text_hash, text.encode())
-                if frame is not None and len(frame):
-                    frames.append(frame)
-                    size += len(frame)
-                if size >= ROWS_AT_ONCE:
-                    yield pd.concat(frames)
-                    frames, size = [], 0
-            if frames:
-                yield pd.concat(frames)
+    data: bytes
+    at: np.ndarray
+    text_hash: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
 
-    return texts.select("text_hash", "text").mapInPandas(run, schema)
+    @classmethod
+    def of(cls, hashes: list[int], texts: list[bytes]) -> Piece:
+        data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+        at = anchors(data, ends.tolist())
+        text = np.searchsorted(ends, at, side="right")
+        return cls(data, at, np.array(hashes, dtype=np.int64)[text], np.concatenate([[0], ends])[text], ends[text])
+
+    def only(self, kept: np.ndarray) -> Piece:
+        return Piece(self.data, self.at[kept], self.text_hash[kept], self.start[kept], self.end[kept])
 
+    def grams(self) -> np.ndarray:
+        """Hashes of the anchors' k-grams."""
+        return signed([xxhash.xxh64_intdigest(self.data[p : p + GRAM]) for p in self.at.tolist()])
 
-def anchor_hashes(data: bytes, at: np.ndarray) -> np.ndarray:
-    """Hashes of the k-grams at the given positions."""
-    return signed([xxhash.xxh64_intdigest(data[p : p + GRAM]) for p in at.tolist()])
+    def before(self) -> np.ndarray:
+        return np.minimum(self.at - self.start, BEFORE)
 
+    def contexts(self) -> list[bytes]:
+        """Bytes around the anchors, as far as their texts go."""
+        low, high = self.at - self.before(), np.minimum(self.at + LENGTH, self.end)
+        return [self.data[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)]
 
-def context_hashes(data: bytes, at: np.ndarray) -> np.ndarray:
-    """Hashes of the surroundings of the given positions, seeded with the bytes there are before each."""
-    return signed([xxhash.xxh64_intdigest(data[max(0, p - BEFORE) : p + LENGTH], min(p, BEFORE)) for p in at.tolist()])
+    def context_hashes(self) -> np.ndarray:
+        return signed([xxhash.xxh64_intdigest(c, n) for c, n in zip(self.contexts(), self.before().tolist(), strict=True)])
+
+
+def scan(texts: DataFrame, rows: Callable[[Piece], pd.DataFrame], schema: str) -> DataFrame:
+    """Run ``rows`` on all texts, joined to pieces of about ``PIECE`` bytes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes, joined, size = [], [], 0
+            for text_hash, text in zip(batch["text_hash"], batch["text"], strict=True):
+                hashes.append(text_hash)
+                joined.append(text.encode())
+                size += len(joined[-1])
+                if size >= PIECE:
+                    yield rows(Piece.of(hashes, joined))
+                    hashes, joined, size = [], [], 0
+            if joined:
+                yield rows(Piece.of(hashes, joined))
+
+    return texts.select("text_hash", "text").mapInPandas(run, schema)
 
 
 def repeated_strings(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -185,17 +215,22 @@ def merge_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Repeated stretches (text_hash, size, spans) of the texts that have any; spans may overlap."""
-    grams = scan(texts, lambda _, data: pd.DataFrame({"h": anchor_hashes(data, anchors(data))}), "h long")
+    grams = scan(texts, lambda piece: pd.DataFrame({"h": piece.grams()}), "h long")
     spark = texts.sparkSession
     common = spark.sparkContext.broadcast(filter_of(grams.groupBy("h").count().where("count > 1").select("h")))
 
-    def live(text_hash: int, data: bytes) -> pd.DataFrame | None:
-        at = anchors(data)
-        anchor = anchor_hashes(data, at)
+    def live(piece: Piece) -> pd.DataFrame:
+        anchor = piece.grams()
         kept = passes(common.value, anchor)
-        at = at[kept]
+        piece = piece.only(kept)
         return pd.DataFrame(
-            {"text_hash": text_hash, "size": len(data), "at": at, "anchor": anchor[kept], "context": context_hashes(data, at)}
+            {
+                "text_hash": piece.text_hash,
+                "size": piece.end - piece.start,
+                "at": piece.at - piece.start,
+                "anchor": anchor[kept],
+                "context": piece.context_hashes(),
+            }
         )
 
     found = staged(scan(texts, live, "text_hash long, size long, at long, anchor long, context long"), "repeat-anchors")
@@ -210,16 +245,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     chosen = contexts.join(mixed, "anchor", "left_semi").select(place_hash("place.text_hash", "place.at").alias("h"))
     wanted = spark.sparkContext.broadcast(filter_of(chosen))
 
-    def surroundings(text_hash: int, data: bytes) -> pd.DataFrame | None:
-        at = anchors(data)
-        at = at[passes(wanted.value, places(np.full(len(at), text_hash, dtype=np.int64), at))]
+    def surroundings(piece: Piece) -> pd.DataFrame:
+        piece = piece.only(passes(wanted.value, places(piece.text_hash, piece.at - piece.start)))
         return pd.DataFrame(
-            {
-                "anchor": anchor_hashes(data, at),
-                "context": context_hashes(data, at),
-                "before": np.minimum(at, BEFORE),
-                "data": [data[max(0, p - BEFORE) : p + LENGTH] for p in at.tolist()],
-            }
+            {"anchor": piece.grams(), "context": piece.context_hashes(), "before": piece.before(), "data": piece.contexts()}
         )
 
     rows = scan(texts, surroundings, "anchor long, context long, before int, data binary").dropDuplicates(["anchor", "context"])
