@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,18 +50,35 @@ class WordTokenizer:
         self.marks = {token.content[:2] for _, token in special}
         self.known: dict[str, bytes] = {"": b""}
         vocabulary = self.tokenizer.get_vocab()
+        self.marks_after = {m: np.array([vocabulary[m + "</w>"]], dtype=np.uint32).tobytes() for m in ",.!?" if m + "</w>" in vocabulary}
         self.sentence_ends = np.array(sorted(vocabulary[e + "</w>"] for e in SENTENCE_ENDS if e + "</w>" in vocabulary), dtype=np.uint32)
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     def learn(self, words: list[str]) -> None:
-        """Encode all new words in one call, told apart by a special token."""
-        joined = self.tokenizer.encode_batch_fast([self.separator.join(words)], add_special_tokens=False)
+        """Remember the ids of new words.
+
+        A word of ASCII letters is one unit for the tokenizer's model, and a
+        mark behind it is another.  All other words are encoded in one call,
+        told apart by a special token.
+        """
+        others = []
+        for word in words:
+            stem, mark = (word[:-1], self.marks_after[word[-1]]) if word[-1] in self.marks_after else (word, b"")
+            if stem.isascii() and stem.isalpha():
+                if stem not in self.known:
+                    self.known[stem] = array("I", [t.id for t in self.tokenizer.model.tokenize(stem)]).tobytes()
+                self.known[word] = self.known[stem] + mark
+            else:
+                others.append(word)
+        if not others:
+            return
+        joined = self.tokenizer.encode_batch_fast([self.separator.join(others)], add_special_tokens=False)
         ids = np.array(joined[0].ids, dtype=np.uint32)
         cuts = np.flatnonzero(ids == self.separator_id) * ids.itemsize
         data = ids.tobytes()
-        for word, start, end in zip(words, [0, *(cuts + ids.itemsize).tolist()], [*cuts.tolist(), len(data)], strict=True):
+        for word, start, end in zip(others, [0, *(cuts + ids.itemsize).tolist()], [*cuts.tolist(), len(data)], strict=True):
             self.known[word] = data[start:end]
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
@@ -73,9 +92,10 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > WORDS_KEPT:
             self.known = {"": b""}
-        if new := [w for w in distinct if w not in self.known]:
+        pieces = list(map(self.known.get, distinct))
+        if new := [w for w, piece in zip(distinct, pieces, strict=True) if piece is None]:
             self.learn(new)
-        pieces = [self.known[w] for w in distinct]
+            pieces = [self.known[w] if piece is None else piece for w, piece in zip(distinct, pieces, strict=True)]
         lengths = np.array([len(p) for p in pieces], dtype=np.int64) // 4
         starts = np.cumsum(lengths) - lengths
         index = coded.indices.to_numpy(zero_copy_only=False)
@@ -90,6 +110,12 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(model: bytes) -> WordTokenizer:
+    """The tokenizer of this Python worker; the words it knows serve all its tasks."""
+    return WordTokenizer(model)
+
+
 def best_cuts(places: np.ndarray, penalties: np.ndarray, sequence: int = SEQUENCE) -> list[int]:
     """Cuts with the least padding plus penalties, from the first to the last place.
 
@@ -193,7 +219,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
         model = context.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(model.value)
+        words = word_tokenizer(model.value)
         packer = Packer(words.sentence_ends, sequence, TaskContext.get().partitionId() << 40)
 
         def frame(pieces: list[tuple]) -> pa.RecordBatch:
