@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.sources.store import cut_lineage
+from revlens.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
@@ -126,8 +126,9 @@ def mix(
     driver, and more than ``MAX_SOURCES`` of them are refused.
     """
     text = F.col(text_col)
-    sized = cut_lineage(
-        docs.select(F.col(id_col).alias("doc"), F.col(source_col).alias("source"), word_count(text).alias("size"), F.xxhash64(text).alias("digest"))
+    sized = staged(
+        docs.select(F.col(id_col).alias("doc"), F.col(source_col).alias("source"), word_count(text).alias("size"), F.xxhash64(text).alias("digest")),
+        "mix-sizes",
     )
     spark = docs.sparkSession
     rows = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
@@ -146,7 +147,7 @@ def mix(
         [(n, r["source"], int(r["size"]), float(t)) for n, (r, t) in enumerate(zip(rows, targets, strict=True))],
         "source_no int, source string, source_size long, target double",
     )
-    placed = cut_lineage(word_offsets(sized.join(F.broadcast(table), sized["source"].eqNullSafe(table["source"])).drop("source")))
+    placed = staged(word_offsets(sized.join(F.broadcast(table), sized["source"].eqNullSafe(table["source"])).drop("source")), "mix-places")
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
