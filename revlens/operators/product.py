@@ -66,7 +66,7 @@ def flatten_events(events: DataFrame) -> DataFrame:
         jsonx.int_field(obj, "load_time_ms").alias("load_time_ms"),
         jsonx.string_field(person_src, "plan").alias("plan"),
         jsonx.string_field(person_src, "company").alias("company"),
-        jsonx.int_field(obj, "score").cast("int").alias("score"),
+        jsonx.int_field(obj, "score").try_cast("int").alias("score"),
     )
 
 

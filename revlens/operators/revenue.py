@@ -225,7 +225,7 @@ def billing_schedule(subs: DataFrame, as_of: str) -> DataFrame:
         n.cast("int").alias("period_index"),
         F.to_date(start_ts).alias("period_start"),
         F.to_date(end_ts).alias("period_end"),
-        F.greatest(amount, F.lit(0)).cast(MONEY).alias("amount"),
+        F.when(amount.isNotNull(), F.greatest(amount, F.lit(0))).cast(MONEY).alias("amount"),
     )
 
 

@@ -81,9 +81,11 @@ def transcript_turns(calls: DataFrame) -> DataFrame:
     has_colon = F.col("_line").contains(": ")
     head = F.when(has_colon, F.substring_index("_line", ": ", 1))
     rest = F.when(has_colon, F.expr("substr(_line, instr(_line, ': ') + 2)")).otherwise(F.col("_line"))
-    named = head.rlike(r"^.*\(.*\)\s*$")
-    speaker_raw = F.when(named, F.regexp_extract(head, r"^(.*)\(([^()]*)\)\s*$", 1)).otherwise(head)
-    company = F.when(named, strip(F.regexp_extract(head, r"^(.*)\(([^()]*)\)\s*$", 2)))
+    # The company begins at the first bracket, so it may hold brackets itself.
+    with_company = r"^([^(]*)\((.*)\)\s*$"
+    named = head.rlike(with_company)
+    speaker_raw = F.when(named, F.regexp_extract(head, with_company, 1)).otherwise(head)
+    company = F.when(named, strip(F.regexp_extract(head, with_company, 2)))
     text = strip(rest)
     speaker = strip(speaker_raw)
     return lines.select(
@@ -215,7 +217,7 @@ def email_influence(deals: DataFrame, contacts: DataFrame, touches: DataFrame) -
         F.col("_email").isNotNull()
     )
     until = F.col("close_date").cast("timestamp") + F.expr("INTERVAL 1 DAY")
-    cond = (d["_email"] == t["_email"]) & (t["touched_at"] >= d["created_at"]) & (t["touched_at"] < until)
+    cond = (d["_email"] == t["_email"]) & (t["touched_at"] >= d["created_at"]) & (t["touched_at"] <= until)
     touched = d.join(t, cond, "left_semi").select("deal_id").withColumn("_t", F.lit(True))
     flagged = d.join(touched, "deal_id", "left").withColumn("has_email_touch", F.coalesce("_t", F.lit(False)))
     per = flagged.groupBy("has_email_touch").agg(

@@ -12,5 +12,5 @@ WITH s AS (
 SELECT subscription_id, CAST(n AS INTEGER) AS period_index,
        CAST(bs + to_days(CAST(n * len AS INTEGER)) AS DATE) AS period_start,
        CAST(bs + to_days(CAST((n + 1) * len AS INTEGER)) AS DATE) AS period_end,
-       CAST(greatest(CASE WHEN billing_cycle = 'annual' THEN mrr * 12 ELSE mrr END, 0) AS DECIMAL(18, 2)) AS amount
+       CAST(CASE WHEN mrr IS NOT NULL THEN greatest(CASE WHEN billing_cycle = 'annual' THEN mrr * 12 ELSE mrr END, 0) END AS DECIMAL(18, 2)) AS amount
 FROM p

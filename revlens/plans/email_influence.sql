@@ -8,7 +8,7 @@ WITH deals AS (
 ), flagged AS (
     SELECT d.deal_id, d.deal_stage,
            EXISTS (SELECT 1 FROM touch t WHERE t.person = d.person AND t.touched_at >= d.created_at
-                   AND t.touched_at < d.close_date + INTERVAL 1 DAY) AS has_email_touch
+                   AND t.touched_at <= d.close_date + INTERVAL 1 DAY) AS has_email_touch
     FROM deals d
 )
 SELECT has_email_touch, count(*) AS closed_deals, count(*) FILTER (WHERE deal_stage = 'closedwon') AS won_deals,

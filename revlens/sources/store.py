@@ -65,8 +65,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Committed ``prefix=<n>`` sub-folders of ``path`` (those with _SUCCESS)."""
+def _numbered(spark: SparkSession, path: str, prefix: str, committed: bool = True) -> list[int]:
+    """Numbers of the ``prefix=<n>`` sub-folders of ``path``; only those with _SUCCESS, if ``committed``."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -75,7 +75,7 @@ def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "="):
             marker = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker):
+            if not committed or fs.exists(marker):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
@@ -96,6 +96,10 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _next(self, table: str, prefix: str) -> int:
+        """Number of the next write; a write that was broken off keeps its number."""
+        return max(_numbered(self.spark, self.path(table), prefix, committed=False), default=0) + 1
+
     # -- versioned tables -------------------------------------------------
     def versions(self, table: str) -> list[int]:
         return _numbered(self.spark, self.path(table), "version")
@@ -116,8 +120,7 @@ class TableStore:
 
     def write_version(self, table: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the next version and return it as read back."""
-        versions = self.versions(table)
-        n = versions[-1] + 1 if versions else 1
+        n = self._next(table, "version")
         target = f"{self.path(table)}/version={n}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
@@ -134,7 +137,7 @@ class TableStore:
         if segments:
             present = self.read(table).select(*key)
             fresh = fresh.join(present, on=key, how="left_anti")
-        n = segments[-1] + 1 if segments else 1
+        n = self._next(table, "segment")
         target = f"{self.path(table)}/segment={n}"
         fresh.write.mode("errorifexists").parquet(target)
         return n

@@ -17,10 +17,9 @@ from revlens.streaming.tables import BucketedTable, Ledger, run_available_now
 EVENT_COLUMNS = ["event_id", "distinct_id", "event", "ts", "received_at", "properties", "source"]
 
 
-def event_stream(spark: SparkSession, tables_dir: str, repeat_window: str = "10 days", max_files: int | None = None) -> DataFrame:
-    """Product events as a stream, repeated event ids dropped within ``repeat_window`` of arrival."""
-    s = stream_feed(spark, tables_dir, "product_events", max_files)
-    return s.withWatermark("received_at", repeat_window).dropDuplicatesWithinWatermark(["event_id"])
+def event_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Product events as a stream, in any order of arrival; the ledgers they go to drop repeated ids."""
+    return stream_feed(spark, tables_dir, "product_events", max_files)
 
 
 class EventStreams:

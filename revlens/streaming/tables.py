@@ -12,6 +12,12 @@ def bucket_of(cols: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
+def keep_schema(df: DataFrame, path: str, slices: list[str]) -> None:
+    """Write an empty first slice of a partitioned table, so that it can be read before any row came."""
+    first = "/".join(f"{name}=-1" for name in slices)
+    df.limit(0).drop(*slices).coalesce(1).write.mode("overwrite").parquet(f"{path}/{first}")
+
+
 class BucketedTable:
     """A Parquet table partitioned by a hash bucket of its group columns.
 
@@ -47,6 +53,8 @@ class BucketedTable:
             current = self._read_all().join(F.broadcast(buckets), "_bucket", "left_semi")
             kept = current.join(touched, [*self.group, "_bucket"], "left_anti")
             new = kept.unionByName(new.select(*current.columns))
+        else:
+            keep_schema(new, self.path, ["_bucket"])
         new = cut_lineage(new)
         self._schema = new.schema
         (
@@ -93,6 +101,8 @@ class Ledger:
                 .select(*self.key)
             )
             fresh = fresh.join(present, self.key, "left_anti")
+        else:
+            keep_schema(fresh, self.path, ["_batch", "_bucket"])
         fresh = cut_lineage(fresh.withColumn("_batch", F.lit(batch_id)))
         self._schema = fresh.schema
         (
