@@ -30,7 +30,7 @@ SENTENCE_PENALTY = 16
 BREAK_PENALTY = 64
 BREAK_EVERY = 64
 RUN_TOKENS = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 WORDS_KEPT = 600_000
 SENTENCE_ENDS = (".", "!", "?", "...", "!!", '."')
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -96,12 +96,12 @@ class WordTokenizer:
         if new := [w for w, piece in zip(distinct, pieces, strict=True) if piece is None]:
             self.learn(new)
             pieces = [self.known[w] if piece is None else piece for w, piece in zip(distinct, pieces, strict=True)]
-        lengths = np.array([len(p) for p in pieces], dtype=np.int64) // 4
-        starts = np.cumsum(lengths) - lengths
+        lengths = np.array([len(p) for p in pieces], dtype=np.int32) // 4
+        starts = np.cumsum(lengths, dtype=np.int32) - lengths
         index = coded.indices.to_numpy(zero_copy_only=False)
         sizes = lengths[index]
-        ends = np.cumsum(sizes)
-        ids = np.frombuffer(b"".join(pieces), dtype=np.uint32)[np.repeat(starts[index] - (ends - sizes), sizes) + np.arange(sizes.sum())]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        ids = np.frombuffer(b"".join(pieces), dtype=np.uint32)[np.repeat(starts[index] - (ends - sizes), sizes) + np.arange(sizes.sum(), dtype=np.int32)]
         word_ends = words.offsets.to_numpy() - words.offsets[0].as_py()
         cuts = np.concatenate([[0], ends])[word_ends]
         out = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]

@@ -169,7 +169,9 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield pd.DataFrame(found, columns=[c.split()[0] for c in RECORDS.split(", ")])
 
     places = index.select("archive", "offset", "length", F.floor(F.col("offset") / TASK_BYTES).alias("part"))
-    return places.repartition("archive", "part").sortWithinPartitions("archive", "offset").mapInPandas(run, RECORDS)
+    # A fixed number of tasks: the index is small, but what it points to is not.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(tasks, "archive", "part").sortWithinPartitions("archive", "offset").mapInPandas(run, RECORDS)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
