@@ -11,6 +11,7 @@ handled once.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import deque
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 END_ID = 2
 SEQUENCE = 4096
@@ -30,8 +32,11 @@ SENTENCE_PENALTY = 16
 BREAK_PENALTY = 64
 BREAK_EVERY = 64
 RUN_TOKENS = 1 << 20
-SLICE_BYTES = 6 << 20
-WORDS_KEPT = 600_000
+SLICE_BYTES = 4 << 20
+WORDS_KEPT = 300_000
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+LATIN = re.compile(f"[a-z{ACCENTED}]+")
+BYTE_LEVEL = ByteLevel(add_prefix_space=False, use_regex=False)
 SENTENCE_ENDS = (".", "!", "?", "...", "!!", '."')
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -48,7 +53,8 @@ class WordTokenizer:
         special = sorted(self.tokenizer.get_added_tokens_decoder().items())
         self.separator_id, self.separator = special[-1][0], special[-1][1].content
         self.marks = {token.content[:2] for _, token in special}
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.byte_names = {ord(c): BYTE_LEVEL.pre_tokenize_str(c)[0][0] for c in ACCENTED}
         vocabulary = self.tokenizer.get_vocab()
         self.marks_after = {m: np.array([vocabulary[m + "</w>"]], dtype=np.uint32).tobytes() for m in ",.!?" if m + "</w>" in vocabulary}
         self.sentence_ends = np.array(sorted(vocabulary[e + "</w>"] for e in SENTENCE_ENDS if e + "</w>" in vocabulary), dtype=np.uint32)
@@ -56,30 +62,31 @@ class WordTokenizer:
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of new words.
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of lower-case words.
 
-        A word of ASCII letters is one unit for the tokenizer's model, and a
+        A word of Latin letters is one unit for the tokenizer's model, and a
         mark behind it is another.  All other words are encoded in one call,
         told apart by a special token.
         """
-        others = []
-        for word in words:
-            stem, mark = (word[:-1], self.marks_after[word[-1]]) if word[-1] in self.marks_after else (word, b"")
-            if stem.isascii() and stem.isalpha():
-                if stem not in self.known:
-                    self.known[stem] = array("I", [t.id for t in self.tokenizer.model.tokenize(stem)]).tobytes()
-                self.known[word] = self.known[stem] + mark
+        pieces, others = [], []
+        tokenize = self.tokenizer.model.tokenize
+        for at, word in enumerate(words):
+            stem, mark = (word[:-1], self.marks_after[word[-1]]) if word[-1:] in self.marks_after else (word, b"")
+            if LATIN.fullmatch(stem):
+                unit = stem if stem.isascii() else stem.translate(self.byte_names)
+                pieces.append(array("I", [t.id for t in tokenize(unit)]).tobytes() + mark)
             else:
-                others.append(word)
-        if not others:
-            return
-        joined = self.tokenizer.encode_batch_fast([self.separator.join(others)], add_special_tokens=False)
-        ids = np.array(joined[0].ids, dtype=np.uint32)
-        cuts = np.flatnonzero(ids == self.separator_id) * ids.itemsize
-        data = ids.tobytes()
-        for word, start, end in zip(others, [0, *(cuts + ids.itemsize).tolist()], [*cuts.tolist(), len(data)], strict=True):
-            self.known[word] = data[start:end]
+                pieces.append(b"")
+                others.append(at)
+        if others:
+            joined = self.tokenizer.encode_batch_fast([self.separator.join([words[at] for at in others])], add_special_tokens=False)
+            ids = np.array(joined[0].ids, dtype=np.uint32)
+            cuts = np.flatnonzero(ids == self.separator_id) * ids.itemsize
+            data = ids.tobytes()
+            for at, start, end in zip(others, [0, *(cuts + ids.itemsize).tolist()], [*cuts.tolist(), len(data)], strict=True):
+                pieces[at] = data[start:end]
+        return pieces
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; null texts are empty."""
@@ -89,16 +96,19 @@ class WordTokenizer:
             special |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False)
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(pa.array(special), "", texts)))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > WORDS_KEPT:
-            self.known = {"": b""}
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        index = coded.indices.to_numpy(zero_copy_only=False)
         pieces = list(map(self.known.get, distinct))
-        if new := [w for w, piece in zip(distinct, pieces, strict=True) if piece is None]:
-            self.learn(new)
-            pieces = [self.known[w] if piece is None else piece for w, piece in zip(distinct, pieces, strict=True)]
+        if new := [at for at, piece in enumerate(pieces) if piece is None]:
+            if len(self.known) > WORDS_KEPT:
+                self.known = {}
+            again = (np.bincount(index, minlength=len(distinct)) > 1).tolist()
+            for at, piece in zip(new, self.encode_words([distinct[at] for at in new]), strict=True):
+                pieces[at] = piece
+                if again[at]:  # most words that occur once do not come back
+                    self.known[distinct[at]] = piece
         lengths = np.array([len(p) for p in pieces], dtype=np.int32) // 4
         starts = np.cumsum(lengths, dtype=np.int32) - lengths
-        index = coded.indices.to_numpy(zero_copy_only=False)
         sizes = lengths[index]
         ends = np.cumsum(sizes, dtype=np.int32)
         ids = np.frombuffer(b"".join(pieces), dtype=np.uint32)[np.repeat(starts[index] - (ends - sizes), sizes) + np.arange(sizes.sum(), dtype=np.int32)]
