@@ -155,7 +155,8 @@ def mix(
                 yield from shard_slots(blocks, slots, seed, int(group), groups)
 
     drawn = spark.range(0, groups, 1, min(groups, 4096)).mapInPandas(draw, SLOTS)
-    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    # Drawn slots grow with the words, which Spark cannot tell from the range they come from: never broadcast them.
+    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
     end = F.col("start") + F.col("size")
     cut = placed.where("size > 0").select(
         "source_no", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block")
