@@ -60,7 +60,7 @@ def event_domain(distinct_id: Column | str) -> Column:
     d = norm(distinct_id)
     return (
         F.when(d.contains("@"), F.substring_index(d, "@", -1))
-        .when(d.startswith("user_"), F.regexp_replace(F.substring(d, 6, 1 << 20), "_", "."))
+        .when(d.startswith("user_"), F.regexp_replace(F.substr(d, F.lit(6)), "_", "."))
     )
 
 

@@ -125,7 +125,7 @@ def icp_fit(
 def derive_deals(accounts: DataFrame, as_of: str, floor_amount: int = 4999, close_days: int = 30) -> DataFrame:
     """One CRM deal per account: name, annualised amount with a floor, close date, type, priority."""
     plan = F.col("plan_name")
-    plan_title = F.concat(F.upper(F.substring(plan, 1, 1)), F.lower(F.substring(plan, 2, 1 << 20)))
+    plan_title = F.concat(F.upper(F.substring(plan, 1, 1)), F.lower(F.substr(plan, F.lit(2))))
     stage = F.col("lifecycle_stage")
     return accounts.select(
         "account_id",
@@ -224,11 +224,15 @@ DEAL_STAGE_ORDER = (
 CLOSED_STAGES = ("closedwon", "closedlost")
 
 
+def next_stage(stage: F.Column, order=DEAL_STAGE_ORDER) -> F.Column:
+    """The stage after ``stage``; closed and unknown stages stay."""
+    return F.coalesce(lookup(dict(zip(order, order[1:])), stage), stage)
+
+
 def advance_deals(deals: DataFrame, order=DEAL_STAGE_ORDER) -> DataFrame:
-    """Move each deal one stage forward; closed and unknown stages stay."""
-    successor = {a: b for a, b in zip(order, order[1:])}
+    """Old and new stage of each deal when all move one stage forward."""
     old = F.col("deal_stage")
-    new = F.coalesce(lookup(successor, old), old)
+    new = next_stage(old, order)
     return deals.select(
         "deal_id",
         old.alias("old_stage"),

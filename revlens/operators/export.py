@@ -1,8 +1,9 @@
 """Export: JSON batch payloads, delivery from executors, and receipts.
 
-Payloads are built without a global ordering: rows are hashed into shards
-whose number grows with the input, numbered inside their shard, and cut
-into groups of at most ``size`` records, so every group gathered is bounded.
+Payloads are built without a global ordering: the rows of a day are hashed
+into shards whose number grows with that day's rows, numbered inside their
+shard, and cut into groups of at most ``size`` records, so every group
+gathered is bounded.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ RECEIPT_SCHEMA = (
 
 
 def event_records(events: DataFrame) -> DataFrame:
-    """Distinct product events as analytics records: (key, record struct)."""
+    """Distinct product events as analytics records: (key, day, record struct)."""
     e = events.dropDuplicates(["event_id"])
     obj = jsonx.parse_object("properties")
     props = F.coalesce(obj, F.parse_json(F.lit("{}")))
@@ -33,21 +34,23 @@ def event_records(events: DataFrame) -> DataFrame:
         props.alias("properties"),
         F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
     )
-    return e.select(F.col("event_id").cast("string").alias("_key"), record.alias("_record"))
+    return e.select(F.col("event_id").cast("string").alias("_key"), F.to_date("ts").alias("_day"), record.alias("_record"))
 
 
 def batch_payloads(records: DataFrame, envelope: str, size: int = 100, rows_per_shard: int = 50_000) -> DataFrame:
-    """Pack (key, record) rows into JSON bodies ``{envelope: [records]}`` of at most ``size`` records.
+    """Pack (key, day, record) rows into JSON bodies ``{envelope: [records]}`` of at most ``size`` records.
 
     ``batch_id`` is a hash of the body: stable across reruns of the same
-    input, and usable as the idempotency key of the delivery.
+    input, and usable as the idempotency key of the delivery.  A payload holds
+    records of one day, so the payloads of earlier days stay as they are when
+    later days arrive.
     """
-    n = records.count()
-    shards = max(1, -(-n // rows_per_shard))
-    sharded = records.withColumn("_shard", F.pmod(F.xxhash64("_key"), F.lit(shards)))
-    w = Window.partitionBy("_shard").orderBy("_key")
+    # One row per day: small at any number of records.
+    days = records.groupBy(F.col("_day").alias("_of")).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
+    sharded = records.join(F.broadcast(days), F.col("_day").eqNullSafe(F.col("_of"))).withColumn("_shard", F.pmod(F.xxhash64("_key"), "_shards"))
+    w = Window.partitionBy("_day", "_shard").orderBy("_key")
     numbered = sharded.withColumn("_group", F.floor((F.row_number().over(w) - 1) / size))
-    grouped = numbered.groupBy("_shard", "_group").agg(
+    grouped = numbered.groupBy("_day", "_shard", "_group").agg(
         F.sort_array(F.collect_list(F.struct(F.col("_key"), F.to_json("_record").alias("_json")))).alias("_items")
     )
     body = F.concat(
@@ -67,24 +70,19 @@ class FolderTransport:
 
     Works with any URI pyarrow understands (local, HDFS, S3, GCS); writing the
     same batch id again replaces the file with the same content, so retries
-    are idempotent.  Bodies over ``max_bytes`` are refused, as a service
-    limit would.
+    are idempotent.
     """
 
-    def __init__(self, folder: str, max_bytes: int = 5_000_000):
+    def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
-        self.max_bytes = max_bytes
 
     def __call__(self, batch_id: str, body: str) -> None:
         from pyarrow import fs
 
-        data = body.encode("utf-8")
-        if len(data) > self.max_bytes:
-            raise ValueError(f"payload of {len(data)} bytes exceeds {self.max_bytes}")
         filesystem, root = fs.FileSystem.from_uri(self.folder)
         filesystem.create_dir(root, recursive=True)
         with filesystem.open_output_stream(f"{root}/{batch_id}.json") as out:
-            out.write(data)
+            out.write(body.encode("utf-8"))
 
 
 def deliver(payloads: DataFrame, transport: Callable[[str, str], None], layer: str) -> DataFrame:
@@ -104,7 +102,7 @@ def deliver(payloads: DataFrame, transport: Callable[[str, str], None], layer: s
                     transport(batch_id, body)
                     status, error = "delivered", None
                 except Exception as exc:
-                    status, error = "failed", f"{type(exc).__name__}: {exc}"[:500]
+                    status, error = "failed", f"{type(exc).__name__}: {exc}"
                 rows.append((batch_id, layer, int(count), status, error, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
             yield pd.DataFrame(rows, columns=["batch_id", "layer", "record_count", "status", "error", "delivered_at"])
 
@@ -124,7 +122,7 @@ def load_summary(receipts: DataFrame) -> DataFrame:
 
 
 def conversion_records(hashed: DataFrame) -> DataFrame:
-    """Hashed ad conversions as server-side event records: (key, record struct)."""
+    """Hashed ad conversions as server-side event records: (key, day, record struct)."""
     record = F.struct(
         F.col("event_name").alias("event_name"),
         F.unix_seconds("event_at").alias("event_time"),
@@ -133,4 +131,4 @@ def conversion_records(hashed: DataFrame) -> DataFrame:
         F.struct(F.col("value").cast("double").alias("value"), "currency").alias("custom_data"),
         F.col("event_id").alias("event_id"),
     )
-    return hashed.select(F.col("event_id").alias("_key"), record.alias("_record"))
+    return hashed.select(F.col("event_id").alias("_key"), F.to_date("event_at").alias("_day"), record.alias("_record"))

@@ -45,7 +45,7 @@ def identity_crosswalk(accounts: DataFrame, layers: dict[str, F.Column | str], f
         k = k.where(F.col("key_value").isNotNull() & (F.col("key_value") != "")).distinct()
         keys = k if keys is None else keys.unionByName(k)
     kv = F.col("key_value")
-    derived = F.when(kv.startswith("user_"), F.regexp_replace(F.substring(kv, 6, 1 << 20), "_", "."))
+    derived = F.when(kv.startswith("user_"), F.regexp_replace(F.substr(kv, F.lit(6)), "_", "."))
     def cand(rank: int, kind: str, value: F.Column, method: str) -> F.Column:
         return F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), value.alias("value"), F.lit(method).alias("method"))
 

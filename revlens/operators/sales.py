@@ -106,31 +106,16 @@ def call_phrases(calls: DataFrame) -> DataFrame:
     return obj.unionByName(sig).where(F.col("phrase").isNotNull()).distinct()
 
 
-# Phrase dictionaries up to this many entries are broadcast to every task.
-PHRASE_BROADCAST_LIMIT = 20_000
-# Length of the character grams that key the join of larger dictionaries.
+# Length of the character grams that key the join of transcripts and phrases.
 GRAM = 4
 
 
-def extract_call_signals(
-    calls: DataFrame, phrases: DataFrame | None = None, broadcast_limit: int = PHRASE_BROADCAST_LIMIT
-) -> DataFrame:
-    """Which known phrases each transcript contains, ignoring case.
-
-    The dictionary is counted first (one number read on the driver).  Up to
-    ``broadcast_limit`` phrases it is broadcast and every transcript is
-    tested against each phrase where the transcript lies.  A larger
-    dictionary is joined through character grams instead (see
-    ``_signals_by_grams``), so neither side has to fit in one task.
-    """
+def extract_call_signals(calls: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
+    """Which known phrases each transcript contains, ignoring case."""
     phrases = call_phrases(calls) if phrases is None else phrases
     p = phrases.where(F.col("phrase") != "").select("kind", "phrase", F.lower("phrase").alias("_lp"))
     t = calls.where(F.col("transcript").isNotNull()).select("call_id", F.lower("transcript").alias("_lt"))
-    if p.count() <= broadcast_limit:
-        matched = t.join(F.broadcast(p), F.col("_lt").contains(F.col("_lp")))
-    else:
-        matched = _signals_by_grams(t, p)
-    return matched.select("call_id", "kind", "phrase").distinct()
+    return _signals_by_grams(t, p).select("call_id", "kind", "phrase").distinct()
 
 
 def _grams(text: F.Column, n: int) -> F.Column:

@@ -49,10 +49,12 @@ def patch_account_status(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     return store.write_version("accounts", patched)
 
 
-def advance_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every deal moved one stage forward, published as a new table version."""
-    store = TableStore.for_run(spark, "advance_deals")
-    return store.write_version("deal_stage_changes", ops.advance_deals(Feeds(spark, tables_dir).crm_deals))
+def advance_deals(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every deal moved one stage forward: the deals become a new table version, the stage changes are returned."""
+    deals = Feeds(spark, tables_dir).crm_deals
+    store = store or TableStore.for_run(spark, "advance_deals")
+    store.write_version("crm_deals", deals.withColumn("deal_stage", ops.next_stage(F.col("deal_stage"))))
+    return ops.advance_deals(deals)
 
 
 def sample_for_update(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:

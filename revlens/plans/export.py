@@ -16,7 +16,9 @@ def export_event_batches(spark: SparkSession, tables_dir: str, size: int = 100)
     return TableStore.for_run(spark, "export_event_batches").write_version("event_payloads", payloads)
 
 
-def _deliver_all(spark: SparkSession, tables_dir: str, store: TableStore) -> DataFrame:
+def deliver_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-event and ad-conversion payloads sent from executors; one receipt per payload."""
+    store = TableStore.for_run(spark, "deliver_payloads")
     f = Feeds(spark, tables_dir)
     events = store.write_version("event_payloads", ops.batch_payloads(ops.event_records(f.product_events), "batch"))
     ads = store.write_version(
@@ -29,12 +31,12 @@ def _deliver_all(spark: SparkSession, tables_dir: str, store: TableStore) -> Dat
     return store.write_version("receipts", receipts)
 
 
-def deliver_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product-event and ad-conversion payloads sent from executors; one receipt per payload."""
-    return _deliver_all(spark, tables_dir, TableStore.for_run(spark, "deliver_payloads"))
-
+def load_summary(spark: SparkSession, tables_dir: str, receipts: DataFrame | None = None) -> DataFrame:
+    """Records attempted, delivered and failed, and batches sent, per exported layer.
 
-def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records attempted, delivered and failed, and batches sent, per exported layer."""
-    receipts = _deliver_all(spark, tables_dir, TableStore.for_run(spark, "load_summary"))
+    Summarises the ``receipts`` of an earlier delivery, and sends nothing then;
+    without them the export runs first.
+    """
+    if receipts is None:
+        receipts = deliver_payloads(spark, tables_dir)
     return ops.load_summary(receipts)

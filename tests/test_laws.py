@@ -146,7 +146,7 @@ def test_load_jobs_rerun(spark, data_dir):
     assert canon_rows(one.collect()) == canon_rows(two.collect())
 
 
-def test_call_signals_gram_join_equals_broadcast(spark, data_dir):
+def test_call_signals_equal_a_search_of_every_phrase(spark, data_dir):
     calls = Feeds(spark, os.path.join(data_dir, "sf0.01")).sales_calls
     odd = spark.createDataFrame(
         [
@@ -161,10 +161,11 @@ def test_call_signals_gram_join_equals_broadcast(spark, data_dir):
         spark.createDataFrame([("objection", "q"), ("objection", "GCP"), ("buying_signal", "ab"), ("buying_signal", "")], "kind string, phrase string")
     ).distinct()
     both = calls.select("call_id", "transcript").unionByName(odd)
-    plain = sales.extract_call_signals(both, phrases)
-    grams = sales.extract_call_signals(both, phrases, broadcast_limit=0)
-    assert canon_rows(plain.collect()) == canon_rows(grams.collect())
-    assert plain.where("call_id = 9000002").count() == 1
+    got = {tuple(r) for r in sales.extract_call_signals(both, phrases).collect()}
+    known = [(r.kind, r.phrase) for r in phrases.collect() if r.phrase]
+    texts = [(r.call_id, r.transcript.lower()) for r in both.collect() if r.transcript is not None]
+    assert got == {(call, kind, phrase) for call, text in texts for kind, phrase in known if phrase.lower() in text}
+    assert (9_000_002, "buying_signal", "ab") in got
 
 
 def test_channel_return_on_spend_keeps_spend_and_revenue(spark, data_dir):
