@@ -1,4 +1,4 @@
-"""Merges expressed as joins: upsert, append-new and patch.
+"""Merges expressed as joins: upserts of a batch into a table.
 
 There is no MERGE INTO on plain Parquet, so each merge is a join whose result
 is published as a new table version by ``revlens.sources.store``.
@@ -43,11 +43,3 @@ def upsert_by_key(
         else:
             out.append(F.when(in_batch, winners[c]).otherwise(t[f"_t_{c}"]).alias(c))
     return joined.select(*out)
-
-
-def new_keys_only(batch: DataFrame, present: DataFrame | None, key: list[str]) -> DataFrame:
-    """Rows of ``batch`` (one per key) whose key is not in ``present``."""
-    fresh = batch.dropDuplicates(key)
-    if present is None:
-        return fresh
-    return fresh.join(present.select(*key), on=key, how="left_anti")

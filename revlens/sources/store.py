@@ -19,7 +19,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 STORE_CONF = "revlens.store.dir"
 
@@ -141,8 +140,3 @@ class TableStore:
         target = f"{self.path(table)}/segment={n}"
         fresh.write.mode("errorifexists").parquet(target)
         return n
-
-
-def with_columns_of(df: DataFrame, template: DataFrame) -> DataFrame:
-    """Select ``template``'s columns from ``df`` in order, cast to its types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in template.schema.fields])
