@@ -9,8 +9,10 @@ import hashlib
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -280,3 +282,14 @@ def test_repeated_strings_equal_brute_force(spark, empty):
         assert r["n_spans"] == np.count_nonzero(np.diff(covered.astype(int), prepend=0) == 1)
         assert r["kept"] == bytes(b for b, c in zip(text, covered, strict=False) if not c)
     assert repeats.remove_repeats(empty).count() == 0
+
+
+def test_word_ids_equal_the_tokenizers():
+    words = packing.WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes())
+    # Made-up texts from characters that lower-casing, composing and splitting treat in different ways.
+    letters = "aéßÿ÷×øªºΣσςİŋ.,!?'’s-_ \t\n  ̧́n漢字0٣AÉ"
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(letters, k=pick.randrange(40))) for _ in range(3000)] + [None, "", "x<|endoftext|>y", "it's, don't."]
+    for _ in range(2):  # the second time, repeated words are remembered
+        got = [ids.tolist() for ids in words.encode_all(pa.array(texts, pa.string()))]
+        assert got == [words.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
