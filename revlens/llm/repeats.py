@@ -8,7 +8,8 @@ rows aligned at the anchor.  They are merged as a positional Burrows-Wheeler
 transform: column by column the interleaving of all rows is refined by one
 stable sort on the next symbol, and the lengths of the common stretches of
 neighbouring rows are carried along.  Neighbours that share ``LENGTH`` columns
-are repeated strings; no suffix is sorted again.
+are repeated strings; no suffix is sorted again.  An anchor with too many
+contexts for one task has its strings counted across all tasks instead.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ COLUMNS = BEFORE + LENGTH
 PIECE = 1 << 20
 FILTER_BITS = 1 << 26
 ROWS_AT_ONCE = 20_000
+MERGED_CONTEXTS = 1000  # of one anchor, in one task
 OUTSIDE = 256
 
 
@@ -213,6 +215,22 @@ def merge_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield merged(waiting)
 
 
+def count_strings(rows: DataFrame) -> DataFrame:
+    """The stretches that ``merge_contexts`` finds, by counting the strings at each place before an anchor.
+
+    The strings of a context all hold its anchor, so those that are repeated
+    cover one stretch.
+    """
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("data") - LENGTH))
+    strings = rows.where(F.octet_length("data") >= LENGTH).select("anchor", "context", "before", "data", at.alias("at"))
+    string = F.xxhash64(F.col("data").substr(F.col("at") + 1, F.lit(LENGTH)))
+    strings = strings.select("anchor", "context", (F.col("at") - F.col("before")).alias("from"), string.alias("string"))
+    key = ["anchor", "from", "string"]
+    repeated = strings.groupBy(key).agg(F.count("*").alias("times")).where("times > 1")
+    found = strings.join(repeated, key, "left_semi").groupBy("anchor", "context")
+    return found.agg(F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Repeated stretches (text_hash, size, spans) of the texts that have any; spans may overlap."""
     grams = scan(texts, lambda piece: pd.DataFrame({"h": piece.grams()}), "h long")
@@ -244,17 +262,27 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     chosen = contexts.join(mixed, "anchor", "left_semi").select(place_hash("place.text_hash", "place.at").alias("h"))
     wanted = spark.sparkContext.broadcast(filter_of(chosen))
+    # The few other anchors that this filter lets through are counted too, with the same result.
+    crowded = spark.sparkContext.broadcast(filter_of(mixed.where(F.col("kinds") > MERGED_CONTEXTS).select(F.col("anchor").alias("h"))))
 
     def surroundings(piece: Piece) -> pd.DataFrame:
         piece = piece.only(passes(wanted.value, places(piece.text_hash, piece.at - piece.start)))
+        anchor = piece.grams()
         return pd.DataFrame(
-            {"anchor": piece.grams(), "context": piece.context_hashes(), "before": piece.before(), "data": piece.contexts()}
+            {
+                "anchor": anchor,
+                "context": piece.context_hashes(),
+                "before": piece.before(),
+                "data": piece.contexts(),
+                "crowded": passes(crowded.value, anchor),
+            }
         )
 
-    rows = scan(texts, surroundings, "anchor long, context long, before int, data binary").dropDuplicates(["anchor", "context"])
-    merged = rows.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(merge_contexts, "anchor long, context long, `from` int, `to` int")
+    rows = scan(texts, surroundings, "anchor long, context long, before int, data binary, crowded boolean")
+    rows = staged(rows.dropDuplicates(["anchor", "context"]), "repeat-surroundings")
+    merged = rows.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(merge_contexts, "anchor long, context long, `from` int, `to` int")
     whole = contexts.where("times > 1").select("anchor", "context", F.lit(-BEFORE).alias("from"), F.lit(LENGTH).alias("to"))
-    stretches = staged(whole.unionByName(merged), "repeat-stretches")
+    stretches = staged(whole.unionByName(merged).unionByName(count_strings(rows.where("crowded"))), "repeat-stretches")
     span = F.struct(F.greatest(F.col("at") + F.col("from"), F.lit(0)).alias("start"), F.least(F.col("at") + F.col("to"), F.col("size")).alias("end"))
     return found.join(stretches, ["anchor", "context"]).groupBy("text_hash", "size").agg(F.collect_set(span).alias("spans"))
 

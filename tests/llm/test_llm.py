@@ -12,6 +12,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -284,6 +285,29 @@ def test_repeated_strings_equal_brute_force(spark, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_a_passage_behind_many_texts_is_not_merged_in_one_task(spark, monkeypatch):
+    draw = random.Random(7)
+    passage = "".join(draw.choices("abcdef ", k=400))
+    texts = ["".join(draw.choices("ghijkl ", k=250)) + passage for _ in range(1500)]
+    merge = repeats.merge_contexts
+
+    def bounded(batches):
+        if batches := list(batches):
+            assert pd.concat(batches).groupby("anchor").size().max() <= 1000
+            yield from merge(iter(batches))
+
+    monkeypatch.setattr(repeats, "merge_contexts", bounded)
+    rows = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        # Texts may agree on a few letters before the passage, and then strings that begin there recur too.
+        kept = r["kept"].decode()
+        shared = 250 - len(kept)
+        assert texts[r["id"]].startswith(kept) and 0 < shared < 20 and r["n_spans"] == 1
+        assert sum(t[250 - shared :] == texts[r["id"]][250 - shared :] for t in texts) > 1
+        assert sum(t[249 - shared :] == texts[r["id"]][249 - shared :] for t in texts) == 1
+
+
 def test_word_ids_equal_the_tokenizers():
     words = packing.WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes())
     # Made-up texts from characters that lower-casing, composing and splitting treat in different ways.
