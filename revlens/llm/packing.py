@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
 from collections import deque
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -38,7 +38,8 @@ ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 LATIN = re.compile(f"[a-z{ACCENTED}]+")
 BYTE_LEVEL = ByteLevel(add_prefix_space=False, use_regex=False)
 SENTENCE_ENDS = (".", "!", "?", "...", "!!", '."')
-PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+PIECE_TYPES = [pa.binary() if p.endswith("binary") else pa.int64() for p in PIECES.split(", ")]
 
 
 class WordTokenizer:
@@ -202,7 +203,7 @@ class Packer:
                 row, ids, done = self.waiting[document]
                 to = min(end, int(ends[document]))
                 piece = stream[at:to]
-                yield row, done + at - begin, to - at, zlib.crc32(piece.astype("<u4").tobytes()), len(ids), self.next_id, at - start
+                yield row, done + at - begin, to - at, piece.astype("<u4").tobytes(), len(ids), self.next_id, at - start
                 if to == ends[document]:
                     document, begin = document + 1, to
                 at = to
@@ -218,7 +219,8 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     """Cut and pack the token ids of every row, in the table's order, into sequences of at most ``sequence`` ids.
 
     A row's ids are its text's, then an end id.  Returns one row per piece:
-    (``id_col``, start, length, ids_crc32, doc_tokens, sequence_id, offset).
+    (``id_col``, start, length, ids, doc_tokens, sequence_id, offset), with the
+    piece's ids as little-endian 32-bit integers.
     Each partition fills sequences of its own; its last, short one is cut into
     lengths that are powers of two, so that nothing of it is padded.  Null and
     blank texts hold the end id alone, repeated rows are packed again, and an
@@ -234,7 +236,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
 
         def frame(pieces: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*pieces, strict=True))
-            return pa.RecordBatch.from_arrays([pa.array(columns[0], id_type), *(pa.array(c, pa.int64()) for c in columns[1:])], names=names)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [id_type, *PIECE_TYPES], strict=True)], names=names)
 
         end = np.array([END_ID], dtype=np.uint32)
         for batch in batches:
@@ -267,6 +269,7 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4,096 tokens."""
+    """All documents packed into sequences of at most 4,096 tokens, with a checksum of each piece's ids."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

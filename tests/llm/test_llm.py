@@ -8,7 +8,6 @@ from __future__ import annotations
 import hashlib
 import os
 import random
-import zlib
 from pathlib import Path
 
 import numpy as np
@@ -180,7 +179,7 @@ def test_packing_is_an_exact_round_trip(docs, empty):
         own = sorted((p for p in pieces if p["doc_id"] == r["doc_id"]), key=lambda p: p["start"])
         assert [p["start"] for p in own] == [0, *np.cumsum([p["length"] for p in own])[:-1]]
         assert sum(p["length"] for p in own) == own[0]["doc_tokens"] == len(ids)
-        assert all(zlib.crc32(ids[p["start"] : p["start"] + p["length"]].tobytes()) == p["ids_crc32"] for p in own)
+        assert all(ids[p["start"] : p["start"] + p["length"]].tobytes() == p["ids"] for p in own)
     for number in {p["sequence_id"] for p in pieces}:
         own = sorted((p for p in pieces if p["sequence_id"] == number), key=lambda p: p["offset"])
         assert [p["offset"] for p in own] == [0, *np.cumsum([p["length"] for p in own])[:-1]]
