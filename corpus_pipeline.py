@@ -22,12 +22,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, once if its row is repeated."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    repeats = Window.partitionBy("doc_id").orderBy("doc_id")
-    return rows.withColumn("_row", F.row_number().over(repeats)).where("_row = 1").drop("_row")
+    """Keep one document of every near-duplicate group, once if its row is repeated.
+
+    It is the one with the smallest id; rows without an id come last, and the
+    text's hash decides between rows that share an id.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("_key", key)
+    kept = simhash.near_duplicates(keyed, "_key", shingle=3, max_bits=3).select(F.col("component_id").alias("_key")).distinct()
+    repeats = Window.partitionBy("_key").orderBy("_key")
+    rows = keyed.join(kept, "_key", "left_semi").withColumn("_row", F.row_number().over(repeats))
+    return rows.where("_row = 1").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
