@@ -47,16 +47,9 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents so that each source has about the words that the mix takes of it.
-
-    A document of which the mix takes 1.4 times its words appears once or
-    twice; its id decides, so that 1.4 is the average.  Blank texts stay.
-    """
-    chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(1).cast("int")
-    mixed = mixing.mix(docs).select(F.col("doc_id").alias("_id"), times.alias("_times")).groupBy("_id").agg(F.max("_times").alias("_times"))
-    rows = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_times > 0")
-    return rows.withColumn("_again", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    """The parts of texts that the weighted mix draws, as documents of their own; ``n_chars`` follows the part."""
+    parts = mixing.mix(docs).repartition("shard", "slot").sortWithinPartitions("shard", "slot", "place")
+    return parts.select("row.*", "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

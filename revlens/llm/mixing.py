@@ -5,7 +5,7 @@ a row of shards, and each shard draws how many of its slots every source gets:
 a multinomial draw, conditioned on the totals of its group of shards so that
 the whole mix meets its targets.  A source's slots, counted through all shards,
 are mapped to its blocks by a pseudorandom permutation per pass over the
-source, and slots and blocks meet in a join on (source, block).
+source, and slots and the texts' parts meet in a join on (source, block).
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from revlens.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
+WORDS = r"[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,%d}+"
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
 GROUP_SHARDS = 64
 MAX_REPEATS = 3
 MAX_SOURCES = 100_000
 BUCKETS = 1024
-SLOTS = "source_no int, block long"
+SLOTS = "source_no int, block long, shard long, slot long"
 
 
 def word_count(text: Column | str) -> Column:
@@ -72,71 +73,83 @@ def permuted(index: np.ndarray, size: int, key: list[int]) -> np.ndarray:
 
 
 def shard_slots(blocks: np.ndarray, slots: np.ndarray, seed: int, group: int, groups: int) -> Iterator[pd.DataFrame]:
-    """Blocks (source_no, block) drawn by each shard of one group of shards."""
+    """Blocks (source_no, block, shard, slot) drawn by each shard of one group of shards, in slots of random order."""
     # Cumulative shares give each group its part of every source's slots and its place among them.
     first = slots * group // groups
     left = slots * (group + 1) // groups - first
     draw = np.random.default_rng([seed, group])
+    shard = group << 20
     while left.sum():
         counts = draw.multivariate_hypergeometric(left, min(SHARD_SLOTS, int(left.sum())), method="marginals")
         drawn = []
         for source in np.flatnonzero(counts):
             passes, within = np.divmod(first[source] + np.arange(counts[source]), blocks[source])
             drawn += [permuted(within[passes == n], int(blocks[source]), [seed, int(source), int(n)]) for n in np.unique(passes)]
-        yield pd.DataFrame({"source_no": np.repeat(np.arange(len(counts)), counts), "block": np.concatenate(drawn)})
-        first, left = first + counts, left - counts
+        slot = np.random.default_rng([seed, shard]).permutation(int(counts.sum()))
+        yield pd.DataFrame({"source_no": np.repeat(np.arange(len(counts)), counts), "block": np.concatenate(drawn), "shard": shard, "slot": slot})
+        first, left, shard = first + counts, left - counts, shard + 1
 
 
-def word_offsets(docs: DataFrame) -> DataFrame:
+def word_offsets(rows: DataFrame, counted: DataFrame) -> DataFrame:
     """Add ``start``: the words of the row's source that come before it, in an order fixed by the rows' content.
 
-    Rows are ordered inside hash buckets, and one small row per bucket carries
-    the sums on, so no source's rows meet in one task.
+    ``counted`` has the same rows, without their texts.  Rows are ordered
+    inside hash buckets, and one small row per bucket carries the sums on, so
+    no source's rows meet in one task.
     """
-    docs = docs.withColumn("bucket", F.pmod(F.xxhash64("doc", "digest"), F.lit(BUCKETS)))
+    bucket = F.pmod(F.xxhash64("doc", "digest"), F.lit(BUCKETS)).alias("bucket")
     before = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = docs.groupBy("source_no", "bucket").agg(F.sum("size").alias("words"))
+    sums = counted.groupBy("source_no", bucket).agg(F.sum("size").alias("words"))
     sums = sums.select("source_no", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("bucket_start"))
     inside = Window.partitionBy("source_no", "bucket").orderBy("doc", "digest").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        docs.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+        rows.select("*", bucket)
+        .withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(sums, ["source_no", "bucket"])
         .withColumn("start", F.col("bucket_start") + F.col("inside"))
         .drop("bucket", "bucket_start", "inside")
     )
 
 
-def mix(
-    docs: DataFrame,
-    weight_cycle: tuple[float, ...] = (1, 2, 3),
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    block_words: int = BLOCK_WORDS,
-    seed: int = 7,
-) -> DataFrame:
-    """Words that a mix of ``docs`` takes from every row.
+def block_parts(placed: DataFrame, block_words: int) -> DataFrame:
+    """Texts cut where blocks end: (source_no, block, place, start, row, text), ``place`` being the words of the block before the part."""
+    skipped = F.pmod("start", F.lit(block_words)).cast("int")
+    # Filling words stand for the part of the first block that other texts hold.
+    pieces = F.regexp_extract_all(F.concat(F.repeat(F.lit("x "), skipped), "text"), F.lit(WORDS % block_words), F.lit(0))
+    cut = placed.where("size > 0").select("source_no", "start", "row", skipped.alias("skipped"), F.posexplode(pieces).alias("number", "piece"))
+    first = F.col("number") == 0
+    return cut.select(
+        "source_no",
+        (F.floor(F.col("start") / block_words) + F.col("number")).alias("block"),
+        F.when(first, F.col("skipped")).otherwise(0).alias("place"),
+        "start",
+        "row",
+        F.when(first, F.col("piece").substr(2 * F.col("skipped") + 1, F.length("piece"))).otherwise(F.col("piece")).alias("text"),
+    )
 
-    Sources in code-point order, null last, weigh as ``weight_cycle`` repeats.
-    Together they get as many words as the input has, none more than three
-    times its own.  Returns per row (``id_col``, size, source_size, target,
-    taken), the last four in words; ``taken`` counts repeats and is 0 for null
-    and blank texts.  Reruns give the same result, whatever the partitions;
-    repeated rows are mixed as separate rows.  Sources are numbered on the
-    driver, and more than ``MAX_SOURCES`` of them are refused.
-    """
+
+def rows_and_parts(
+    docs: DataFrame, weight_cycle: tuple[float, ...], id_col: str, text_col: str, source_col: str, block_words: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """All rows, placed in their sources and without texts, and the parts that ``mix`` returns."""
     text = F.col(text_col)
-    sized = staged(
-        docs.select(F.col(id_col).alias("doc"), F.col(source_col).alias("source"), word_count(text).alias("size"), F.xxhash64(text).alias("digest")),
-        "mix-sizes",
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
+    rows = docs.select(
+        F.col(id_col).alias("doc"),
+        F.col(source_col).alias("source"),
+        word_count(text).alias("size"),
+        F.xxhash64(text).alias("digest"),
+        text.alias("text"),
+        others.alias("row"),
     )
+    sized = staged(rows.drop("text", "row"), "mix-sizes")
     spark = docs.sparkSession
-    rows = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
+    found = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
+    if len(found) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
-    rows.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    sizes = np.array([r["size"] for r in rows], dtype=np.int64)
-    targets = capped_targets(sizes, np.resize(np.array(weight_cycle, dtype=float), len(rows)))
+    found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
+    sizes = np.array([r["size"] for r in found], dtype=np.int64)
+    targets = capped_targets(sizes, np.resize(np.array(weight_cycle, dtype=float), len(found)))
     blocks = -(-sizes // block_words)
     full = np.floor(targets / np.maximum(sizes, 1)).astype(np.int64)
     slots = full * blocks + np.rint((targets - full * sizes) / block_words).astype(np.int64)
@@ -144,27 +157,66 @@ def mix(
     groups = max(1, -(-int(slots.sum()) // (SHARD_SLOTS * GROUP_SHARDS)))
 
     table = spark.createDataFrame(
-        [(n, r["source"], int(r["size"]), float(t)) for n, (r, t) in enumerate(zip(rows, targets, strict=True))],
+        [(n, r["source"], int(r["size"]), float(t)) for n, (r, t) in enumerate(zip(found, targets, strict=True))],
         "source_no int, source string, source_size long, target double",
     )
-    placed = staged(word_offsets(sized.join(F.broadcast(table), sized["source"].eqNullSafe(table["source"])).drop("source")), "mix-places")
+
+    def numbered(df: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(table), df["source"].eqNullSafe(table["source"])).drop("source")
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for group in batch["id"]:
                 yield from shard_slots(blocks, slots, seed, int(group), groups)
 
-    drawn = spark.range(0, groups, 1, min(groups, 4096)).mapInPandas(draw, SLOTS)
     # Drawn slots grow with the words, which Spark cannot tell from the range they come from: never broadcast them.
-    times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
-    end = F.col("start") + F.col("size")
-    cut = placed.where("size > 0").select(
-        "source_no", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block")
-    )
-    inside = F.least(end, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    taken = cut.join(times, ["source_no", "block"]).groupBy("source_no", "start").agg(F.sum(inside * F.col("times")).alias("taken"))
+    drawn = spark.range(0, groups, 1, min(groups, 4096)).mapInPandas(draw, SLOTS).hint("merge")
+    counted = numbered(sized)
+    parts = block_parts(word_offsets(numbered(rows), counted), block_words).join(drawn, ["source_no", "block"])
+    return word_offsets(counted, counted), parts.select("shard", "slot", "place", "source_no", "start", "row", "text")
+
+
+def mix(
+    docs: DataFrame,
+    weight_cycle: tuple[float, ...] = (1, 2, 3),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    block_words: int = BLOCK_WORDS,
+    seed: int = 7,
+) -> DataFrame:
+    """The mix of ``docs``: the parts of their texts that fill each slot of each shard.
+
+    Sources in code-point order, null last, weigh as ``weight_cycle`` repeats.
+    Together they get as many words as the input has, none more than three
+    times its own.  Returns (shard, slot, place, source_no, start, row, text):
+    a slot's parts follow each other by ``place``, ``row`` holds the other
+    columns of the part's document, and ``start`` is the document's place in
+    its source.  Null and blank texts have no parts.  Reruns give the same
+    result, whatever the partitions; repeated rows are mixed as separate rows.
+    Sources are numbered on the driver, and more than ``MAX_SOURCES`` of them
+    are refused.
+    """
+    return rows_and_parts(docs, weight_cycle, id_col, text_col, source_col, block_words, seed)[1]
+
+
+def words_taken(
+    docs: DataFrame,
+    weight_cycle: tuple[float, ...] = (1, 2, 3),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    block_words: int = BLOCK_WORDS,
+    seed: int = 7,
+) -> DataFrame:
+    """Words in the parts that ``mix`` draws from every row: (``id_col``, size, source_size, target, taken).
+
+    ``taken`` counts repeats and is 0 for null and blank texts.
+    """
+    rows, parts = rows_and_parts(docs, weight_cycle, id_col, text_col, source_col, block_words, seed)
+    taken = parts.groupBy("source_no", "start").agg(F.sum(word_count("text")).alias("taken"))
     empty = F.when(F.col("size") > 0, F.col("start"))  # blank rows share their start with the next row
-    result = placed.withColumn("start", empty).join(taken, ["source_no", "start"], "left")
+    result = rows.withColumn("start", empty).join(taken, ["source_no", "start"], "left")
     return result.select(
         F.col("doc").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
@@ -172,4 +224,4 @@ def mix(
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the weighted mix of all documents takes from each."""
-    return mix(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return words_taken(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -121,7 +121,7 @@ def test_quality_ranks_held_out_rows(spark, docs, empty):
 
 
 def test_mix_meets_targets(docs, empty):
-    rows = mixing.mix(docs, block_words=8).collect()
+    rows = mixing.words_taken(docs, block_words=8).collect()
     assert len(rows) == docs.count()
     assert all(r["taken"] <= 3 * r["size"] for r in rows)
     total = sum(r["size"] for r in rows)
@@ -130,8 +130,8 @@ def test_mix_meets_targets(docs, empty):
     for size, target in targets:
         taken = sum(r["taken"] for r in rows if (r["source_size"], r["target"]) == (size, target))
         assert abs(taken - target) <= 24
-    assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs.repartition(5), block_words=8).collect()))
-    assert mixing.mix(empty).count() == 0
+    assert sorted(map(str, rows)) == sorted(map(str, mixing.words_taken(docs.repartition(5), block_words=8).collect()))
+    assert mixing.words_taken(empty).count() == mixing.mix(empty).count() == 0
 
 
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])

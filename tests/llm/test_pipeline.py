@@ -21,3 +21,12 @@ def test_different_texts_without_an_id_or_with_a_shared_one_all_stay(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     want = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, None)]
     assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted(want, key=str)
+
+
+def test_the_mix_takes_parts_of_very_long_documents(spark):
+    texts = {1: (" \n" + made_up_text(1, 6400), "a"), 2: (made_up_text(2, 6400), "b"), 3: (made_up_text(3, 100), "b")}
+    docs = spark.createDataFrame([(i, t, s, len(t)) for i, (t, s) in texts.items()], DOCS)
+    parts = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    words = {s: sum(len(p["text"].split()) for p in parts if p["source"] == s) for s in "ab"}
+    assert abs(words["a"] - 12900 / 3) <= 64 and abs(words["b"] - 12900 * 2 / 3) <= 128
+    assert all(p["text"] in texts[p["doc_id"]][0] and p["n_chars"] == len(p["text"]) for p in parts)
