@@ -7,8 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from revlens.llm import places, repair
-from tests.llm.plain_conversations import plain_repair
+from revlens.llm import places, repair, trie
+from tests.llm.plain_conversations import in_order, plain_repair, plain_trie
 
 TURNS = "conv_id long, turn long, role string, text string, slice string, at string"
 ROLES = ("user", "assistant", "system", "tool", None)
@@ -56,3 +56,28 @@ def test_a_long_conversation_is_solved_in_slices(spark):
 def test_no_turns_give_empty_tables(spark):
     report, repaired = repair.repair(spark.createDataFrame([], TURNS))
     assert report.isEmpty() and repaired.isEmpty() and repair.repaired_digests(repaired).isEmpty()
+
+
+@pytest.mark.parametrize("slice_rows", [places.SLICE_ROWS, 2])
+def test_every_prefix_has_its_node(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(places, "SLICE_ROWS", slice_rows)
+    draw = random.Random(slice_rows)
+    rows = [
+        (conv, draw.choice((turn, turn, None)), draw.choice(("user", None, "assistant")), draw.choice(("a", "bé", None, "")), "x", "y")
+        for conv in range(50)
+        for turn in range(draw.randrange(1, 7))
+    ]
+    rows += [(100 + copy, turn, *row[2:]) for copy in range(20) for turn, row in enumerate(rows[:9])] + [(None, 1, "user", "a", "x", "y")]
+    groups = defaultdict(list)
+    for conv, turn, role, text, *_ in rows:
+        groups[conv].append((turn, role or "", text or ""))
+    del groups[None]
+    sequences = {conv: [t[1:] for t in in_order(turns)] for conv, turns in groups.items()} | {900: [], 901: []}
+    listed = spark.createDataFrame([(c,) for c in (*sequences, None)], "conv_id long")
+    found = trie.prefix_trie(spark.createDataFrame(rows, TURNS), listed).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(plain_trie(sequences), key=str)
+
+
+def test_no_conversations_give_an_empty_tree(spark):
+    none = spark.createDataFrame([], TURNS)
+    assert trie.prefix_trie(none).isEmpty() and trie.prefix_trie(none, none).isEmpty()
