@@ -332,7 +332,7 @@ def payment_recovery(charges: DataFrame, retry_days: int = 3) -> DataFrame:
 
 
 def revenue_mix(charges: DataFrame, subs: DataFrame) -> DataFrame:
-    """Collected revenue per month by type and item, with subtotals and a monthly total."""
+    """Collected revenue per month by type and item, with subtotals and a monthly total, told apart by ``level``."""
     paid = charges.where(F.col("status") == "paid").dropDuplicates(["charge_id"])
     plans = subs.select("subscription_id", F.col("plan_name").alias("_plan"))
     typed = paid.join(plans, "subscription_id", "left").where(F.col("kind").isin("subscription", "one_time"))
@@ -342,11 +342,12 @@ def revenue_mix(charges: DataFrame, subs: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "subscription", F.col("_plan")).otherwise(F.col("description")).alias("item"),
         "amount",
     )
+    level = F.when(F.col("_g") == 0, "item").when(F.col("_g") == 1, "type").otherwise("total")
     return (
         rows.rollup("month", "revenue_type", "item")
         .agg(F.sum("amount").cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("charges"), F.grouping_id().alias("_g"))
         .where(F.col("_g") < 7)
-        .drop("_g")
+        .select("month", level.alias("level"), "revenue_type", "item", "amount", "charges")
     )
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import gateway as ops
 from revlens.sources.feeds import Feeds
+from revlens.sources.standing import StandingTables
 from revlens.sources.store import TableStore
+from revlens.streaming import apply
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +45,15 @@ def get_or_create_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "get_or_create_contacts")
     store.append_new("created_contacts", resolved.where(~resolved["existed"]), ["email"])
     return resolved
+
+
+def apply_gateway_log(spark: SparkSession, tables_dir: str, tables: StandingTables | None = None) -> DataFrame:
+    """Request log applied to the standing contacts, deals and tickets; what it did to each of them.
+
+    Without ``tables`` new ones are filled from the feeds first.
+    """
+    feeds = Feeds(spark, tables_dir)
+    tables = tables or StandingTables.for_run(spark, "apply_gateway_log")
+    apply.open_tables(tables, feeds)
+    apply.apply_requests(tables, feeds.gateway_requests, f"log of {tables_dir}")
+    return apply.outcomes(tables)

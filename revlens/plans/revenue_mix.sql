@@ -7,5 +7,6 @@ typed AS (
     FROM paid p LEFT JOIN subscriptions s ON s.subscription_id = p.subscription_id
     WHERE p.kind IN ('subscription', 'one_time')
 )
-SELECT month, revenue_type, item, CAST(sum(amount) AS DECIMAL(18, 2)) AS amount, count(*) AS charges
+SELECT month, CASE grouping(month, revenue_type, item) WHEN 0 THEN 'item' WHEN 1 THEN 'type' ELSE 'total' END AS level,
+       revenue_type, item, CAST(sum(amount) AS DECIMAL(18, 2)) AS amount, count(*) AS charges
 FROM typed GROUP BY GROUPING SETS ((month, revenue_type, item), (month, revenue_type), (month))
