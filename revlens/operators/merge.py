@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.text import norm
 from revlens.operators.accounts import latest_per_key
 
 
@@ -43,3 +44,14 @@ def upsert_by_key(
         else:
             out.append(F.when(in_batch, winners[c]).otherwise(t[f"_t_{c}"]).alias(c))
     return joined.select(*out)
+
+
+def duplicate_accounts(accounts: DataFrame) -> DataFrame:
+    """Accounts to merge away, and the account of the same normalised domain that stays: (account_id, survivor).
+
+    The first created stays, the lowest id among equals.  Accounts without a
+    domain are never merged.
+    """
+    keyed = accounts.select("account_id", "created_at", norm("domain").alias("domain")).where("domain <> ''")
+    first = keyed.groupBy("domain").agg(F.min_by("account_id", F.struct("created_at", "account_id")).alias("survivor"))
+    return keyed.join(first, "domain").where("account_id <> survivor").select("account_id", "survivor")

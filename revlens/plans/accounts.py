@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import norm
 from revlens.operators import accounts as ops
-from revlens.operators.merge import upsert_by_key
+from revlens.operators.merge import duplicate_accounts, upsert_by_key
 from revlens.plans import AS_OF
 from revlens.sources.feeds import Feeds
 from revlens.sources.loaders import first_failing, split_rejects
-from revlens.sources.store import TableStore
+from revlens.sources.schemas import feed_schema
+from revlens.sources.standing import Change, StandingTables, hashed_slices
+from revlens.sources.store import TableStore, cut_lineage
 
 HISTORY_CUTOFF = "2024-01-01"
 
@@ -107,3 +109,34 @@ def upsert_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _two_step_upsert(
         spark, "upsert_contacts", "contacts", keyed, ok, ["updated_at", "contact_id"], ["contact_id", "created_at"]
     )
+
+
+ACCOUNT_CHILDREN = ("contacts", "subscriptions", "crm_deals", "account_snapshots")
+
+
+def merge_duplicate_accounts(spark: SparkSession, tables_dir: str, tables: StandingTables | None = None) -> DataFrame:
+    """Companies stored twice become one account; returns the rows of other tables that moved to it.
+
+    Accounts and the tables that refer to them change in one commit, and only
+    slices that hold moved rows are written.  Without ``tables`` new ones are
+    filled from the feeds first.
+    """
+    feeds = Feeds(spark, tables_dir)
+    tables = tables or StandingTables.for_run(spark, "merge_duplicate_accounts")
+    for name in ("accounts", *ACCOUNT_CHILDREN):
+        if not tables.has(name):
+            rows = getattr(feeds, name)
+            tables.create(name, rows, feed_schema(name).fields[0].name, hashed_slices(rows, "account_id"))
+    accounts = tables.read("accounts")
+    merged = cut_lineage(duplicate_accounts(accounts))
+    changes = [Change("accounts", accounts.limit(0), gone=merged)]
+    moved = None
+    for name in ACCOUNT_CHILDREN:
+        rows = cut_lineage(tables.rows_with(name, "account_id", merged).join(merged, "account_id"))
+        changes.append(Change(name, rows.withColumn("account_id", F.col("survivor")), gone=rows))
+        row_id = F.col(feed_schema(name).fields[0].name)
+        move = rows.select(F.lit(name).alias("table_name"), row_id.alias("row_id"), F.col("account_id").alias("old_account_id"), F.col("survivor").alias("new_account_id"))
+        moved = move if moved is None else moved.unionByName(move)
+    if not merged.isEmpty():
+        tables.commit(changes)
+    return moved

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import gateway as ops
 from revlens.sources.feeds import Feeds
-from revlens.sources.standing import StandingTables
-from revlens.sources.store import TableStore
+from revlens.sources.standing import Change, StandingTables
+from revlens.sources.store import TableStore, cut_lineage
 from revlens.streaming import apply
 
 
@@ -38,12 +39,20 @@ def route_gateway_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.route_actions(accepted, f.contacts)
 
 
-def get_or_create_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signup e-mails resolved to contacts; created contacts appended to the contact table."""
-    f = Feeds(spark, tables_dir)
-    resolved = ops.get_or_create_contacts(f.gateway_requests, f.contacts)
-    store = TableStore.for_run(spark, "get_or_create_contacts")
-    store.append_new("created_contacts", resolved.where(~resolved["existed"]), ["email"])
+def get_or_create_contacts(spark: SparkSession, tables_dir: str, tables: StandingTables | None = None) -> DataFrame:
+    """Signup e-mails resolved to contacts; new ones join the standing contacts, so that they exist next time.
+
+    Without ``tables`` new ones are filled from the feeds first.
+    """
+    feeds = Feeds(spark, tables_dir)
+    tables = tables or StandingTables.for_run(spark, "get_or_create_contacts")
+    apply.open_contacts(tables, feeds)
+    contacts = tables.read("contacts")
+    resolved = cut_lineage(ops.get_or_create_contacts(feeds.gateway_requests, contacts))
+    times = feeds.gateway_requests.groupBy("request_id").agg(F.min("ts").alias("created_at"))
+    created = resolved.where("NOT existed").join(times, "request_id").withColumn("updated_at", F.col("created_at"))
+    created = created.withColumn("email_key", F.col("email")).withColumn("lifecycle_stage", F.lit("lead"))
+    tables.commit([Change("contacts", apply.as_table(created, contacts))])
     return resolved
 
 

@@ -17,25 +17,32 @@ OUTCOMES, SEEN, REJECTS = "gateway_outcomes", "gateway_seen", "gateway_rejects"
 MONTH, DAY = "trunc({}, 'month')", "to_date({})"
 
 
-def open_tables(tables: StandingTables, feeds: Feeds, events: bool = False) -> None:
-    """Fill the standing tables from the feeds, unless they are there already.
+def open_contacts(tables: StandingTables, feeds: Feeds) -> None:
+    """Fill the standing contacts from their feed, unless they are there already.
 
-    Contacts are sliced by e-mail, so that a batch reads only slices in which
-    its own people may be; the ids of requests seen by day, the rest by month.
+    They are sliced by e-mail, so that a batch reads only slices in which its
+    own people may be.
     """
-    spark = tables.spark
     if not tables.has("contacts"):
         contacts = feeds.contacts.withColumn("email_key", norm("email"))
         tables.create("contacts", contacts, "contact_id", hashed_slices(contacts, "email_key"))
-    daily = {"crm_deals": "created_at", "tickets": "created_at"} | ({"product_events": "ts"} if events else {})
-    for name, time in daily.items():
+
+
+def open_tables(tables: StandingTables, feeds: Feeds, events: bool = False) -> None:
+    """Fill the standing tables from the feeds, unless they are there already.
+
+    The ids of requests seen are sliced by day, deals, tickets and events by month.
+    """
+    open_contacts(tables, feeds)
+    monthly = {"crm_deals": "created_at", "tickets": "created_at"} | ({"product_events": "ts"} if events else {})
+    for name, time in monthly.items():
         if not tables.has(name):
             tables.create(name, getattr(feeds, name), feed_schema(name).fields[0].name, MONTH.format(time))
     rejects = ops.accept_requests(feeds.gateway_requests.limit(0)).rejects
     outcome = "target string, request_id long, ts timestamp, email string, known boolean, name string, stage string, amount decimal(18,2), applied long"
     for name, schema, slice_by in ((OUTCOMES, outcome, MONTH), (SEEN, "request_id long, ts timestamp", DAY), (REJECTS, rejects.schema, MONTH)):
         if not tables.has(name):
-            tables.create(name, spark.createDataFrame([], schema), "request_id", slice_by.format("ts"))
+            tables.create(name, tables.spark.createDataFrame([], schema), "request_id", slice_by.format("ts"))
 
 
 def _numbered(rows: DataFrame, tables: StandingTables, table: str, key: str) -> DataFrame:
@@ -43,7 +50,7 @@ def _numbered(rows: DataFrame, tables: StandingTables, table: str, key: str) ->
     return global_rank(rows, key).withColumn(feed_schema(table).fields[0].name, F.col("_rank") + tables.top(table))
 
 
-def _as_table(rows: DataFrame, table: DataFrame) -> DataFrame:
+def as_table(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Rows with the columns of a table, in its types; columns they lack are NULL."""
     return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema))
 
@@ -75,7 +82,7 @@ def apply_requests(tables: StandingTables, requests: DataFrame, source: str, bat
     leads = ops.normalize_signup_leads(copies).valid.select("request_id", "first_name", "last_name", F.col("source").alias("raw_source"))
     created = first.join(leads, "request_id").withColumn("email_key", F.col("email")).join(staged, "email_key").join(held.select("email_key"), "email_key", "left_anti")
     created = _numbered(created, tables, "contacts", "email")
-    contacts = _as_table(moved, held).unionByName(_as_table(created, held))
+    contacts = as_table(moved, held).unionByName(as_table(created, held))
 
     opened = outcomes.where("target = 'deals'").join(held.select(F.col("email_key").alias("email"), "contact_id", "account_id"), "email", "left")
     opened = opened.select(
@@ -87,8 +94,8 @@ def apply_requests(tables: StandingTables, requests: DataFrame, source: str, bat
 
     changes = [
         Change("contacts", contacts, gone=moved.select("contact_id", "email_key")),
-        Change("crm_deals", _as_table(_numbered(opened, tables, "crm_deals", "request_id"), tables.read("crm_deals"))),
-        Change("tickets", _as_table(_numbered(tickets, tables, "tickets", "request_id"), tables.read("tickets"))),
+        Change("crm_deals", as_table(_numbered(opened, tables, "crm_deals", "request_id"), tables.read("crm_deals"))),
+        Change("tickets", as_table(_numbered(tickets, tables, "tickets", "request_id"), tables.read("tickets"))),
         Change(OUTCOMES, outcomes.withColumn("applied", F.lit(tables.commits()))),
         Change(SEEN, copies.select("request_id", "ts")),
         Change(REJECTS, loaded.rejects),
@@ -100,7 +107,7 @@ def apply_requests(tables: StandingTables, requests: DataFrame, source: str, bat
             F.concat_ws(":", "request_id", "action").alias("_key"), F.col("email").alias("distinct_id"), F.col("action").alias("event"), "ts",
             F.col("ts").alias("received_at"), F.lit("live").alias("source"),
         )
-        changes.append(Change("product_events", _as_table(_numbered(events, tables, "product_events", "_key"), tables.read("product_events"))))
+        changes.append(Change("product_events", as_table(_numbered(events, tables, "product_events", "_key"), tables.read("product_events"))))
     return tables.commit(changes, source, batch)
 
 
