@@ -53,6 +53,11 @@ def batch_payloads(records: DataFrame, envelope: str, size: int = 100, rows_per_
     grouped = numbered.groupBy("_day", "_shard", "_group").agg(
         F.sort_array(F.collect_list(F.struct(F.col("_key"), F.to_json("_record").alias("_json")))).alias("_items")
     )
+    return _payloads(grouped, envelope)
+
+
+def _payloads(grouped: DataFrame, envelope: str) -> DataFrame:
+    """One JSON body per row of ``_items`` (key, JSON text), named by its hash."""
     body = F.concat(
         F.lit(json.dumps(envelope) .join(["{", ":["])),
         F.array_join(F.transform("_items", lambda x: x["_json"]), ","),
@@ -65,6 +70,22 @@ def batch_payloads(records: DataFrame, envelope: str, size: int = 100, rows_per_
     )
 
 
+def fewest_payloads(records: DataFrame, envelope: str, size: int = 100, buckets: int = 256) -> DataFrame:
+    """Like ``batch_payloads``, with every payload of a day but its last one full.
+
+    Records are numbered through the day without sorting it in one task: they
+    are sorted in hash buckets, and each bucket starts where those before it end.
+    """
+    bucketed = records.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)))
+    before = Window.partitionBy("_day").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = bucketed.groupBy("_day", "_bucket").agg(F.count("*").alias("_rows"))
+    starts = starts.select(F.col("_day").alias("_of"), F.col("_bucket").alias("_in"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    numbered = bucketed.join(starts, F.col("_day").eqNullSafe(F.col("_of")) & (F.col("_bucket") == F.col("_in")))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_day", "_bucket").orderBy("_key")) - 1
+    grouped = numbered.withColumn("_group", F.floor(place / size)).groupBy("_day", "_group")
+    return _payloads(grouped.agg(F.sort_array(F.collect_list(F.struct(F.col("_key"), F.to_json("_record").alias("_json")))).alias("_items")), envelope)
+
+
 class FolderTransport:
     """Delivers each payload as ``<folder>/<batch_id>.json`` through pyarrow's file systems.
 
@@ -132,3 +153,17 @@ def conversion_records(hashed: DataFrame) -> DataFrame:
         F.col("event_id").alias("event_id"),
     )
     return hashed.select(F.col("event_id").alias("_key"), F.to_date("event_at").alias("_day"), record.alias("_record"))
+
+
+def run_summary(receipts: DataFrame, runs: int, layers: tuple[str, ...]) -> DataFrame:
+    """Batches sent and records attempted, delivered and failed per run (from 1) and layer; zeros where nothing was sent."""
+    grid = receipts.sparkSession.range(1, runs + 1).select(F.col("id").cast("int").alias("run"), F.explode(F.array(*map(F.lit, layers))).alias("layer"))
+    delivered = F.col("status") == "delivered"
+    sums = receipts.groupBy("run", "layer").agg(
+        F.count("*").alias("batches"),
+        F.sum("record_count").alias("attempted"),
+        F.sum(F.when(delivered, F.col("record_count"))).alias("delivered"),
+        F.sum(F.when(~delivered, F.col("record_count"))).alias("failed"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("batches", "attempted", "delivered", "failed")]
+    return grid.join(sums, ["run", "layer"], "left").select("run", "layer", *counts)

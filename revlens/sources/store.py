@@ -125,6 +125,13 @@ class TableStore:
         return self.spark.read.parquet(target)
 
     # -- ledgers ------------------------------------------------------------
+    def segments(self, table: str) -> list[int]:
+        return _numbered(self.spark, self.path(table), "segment")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append ``rows`` as one new segment, whatever the ledger holds."""
+        rows.write.mode("errorifexists").parquet(f"{self.path(table)}/segment={self._next(table, 'segment')}")
+
     def append_new(self, table: str, batch: DataFrame, key: list[str]) -> int:
         """Append the rows of ``batch`` whose key is not in the ledger yet.
 

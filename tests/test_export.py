@@ -58,3 +58,28 @@ def test_advanced_deals_are_whole_deals(spark, data_dir, tmp_path):
     assert written.columns == deals.columns
     assert {r.deal_id: r.deal_stage for r in written.collect()} == changes
     assert written.drop("deal_stage").exceptAll(deals.drop("deal_stage")).isEmpty()
+
+
+def test_full_payloads_hold_every_event_once(spark):
+    payloads = ops.fewest_payloads(ops.event_records(_events(spark, [1, 2])), "batch", buckets=7).collect()
+    sent = [(e["timestamp"][:10], e["distinct_id"]) for r in payloads for e in json.loads(r.body)["batch"]]
+    assert len(sent) == len(set(sent)) == 300
+    assert sorted(r.record_count for r in payloads) == [50, 50, 100, 100]
+
+
+def test_a_run_sends_only_what_failed_before(spark, data_dir, tmp_path):
+    tables, store = os.path.join(data_dir, "sf0.001"), TableStore(spark, str(tmp_path))
+
+    def refusing_some(batch_id, body):
+        if batch_id < "4":
+            raise OSError("service is away")
+
+    def accepting(batch_id, body):
+        pass
+
+    for receiver in (refusing_some, accepting, accepting):
+        rows = {(r.run, r.layer): r for r in export.resume_exports(spark, tables, store, receiver).collect()}
+    for layer in export.RESUMED_LAYERS:
+        one, two, three = (rows[run, layer] for run in (1, 2, 3))
+        assert one.attempted == one.delivered + one.failed and two.attempted == two.delivered == one.failed > 0
+        assert three.batches == three.attempted == 0
