@@ -11,7 +11,7 @@ from revlens.functions import jsonx
 from revlens.functions.numbers import ratio
 from revlens.functions.text import email_domain, event_domain, norm, norm_name
 from revlens.operators.accounts import customers, speaking_accounts
-from revlens.operators.timeline import day_islands
+from revlens.operators.timeline import asof_attach, count_before, day_islands
 
 ERROR_ACTIONS = ("export_failed_error", "remediation_failed_error")
 
@@ -315,3 +315,25 @@ def expansion_candidates(accounts, events, calls, as_of="2024-07-01", days=30, m
         "domain", "company_name", F.col("active_days").cast("bigint").alias("active_days"),
         F.col("signal_calls").cast("bigint").alias("signal_calls"),
     )
+
+
+def churn_root_causes(lost: DataFrame, accounts: DataFrame, events: DataFrame, tickets: DataFrame, calls: DataFrame, days: int = 14) -> DataFrame:
+    """Lost customers (account_id, churned_at, lost_mrr) with what went wrong before each one's own cancellation.
+
+    ``errors`` of the last ``days`` days and urgent ``tickets`` make the cause
+    'product', else an ``objection`` in the latest sales call makes it 'sales'.
+    """
+    own = accounts.select("account_id", norm("domain").alias("domain"), norm_name("company_name").alias("name_key"))
+    marks = lost.join(own, "account_id", "left").withColumn("domain", F.when(F.col("domain") != "", F.col("domain")))
+    marks = marks.withColumn("_from", F.col("churned_at") - _days(days))
+    errors = feature_actions(events).where(F.col("feature_action").isin(*ERROR_ACTIONS) & F.col("domain").isNotNull()).dropDuplicates(["event_id"])
+    urgent = tickets.where("priority >= 3").select("ticket_id", "created_at", email_domain("email").alias("domain"))
+    urgent = urgent.where(F.col("domain").isNotNull()).dropDuplicates(["ticket_id"])
+    marks = count_before(errors, marks, "domain", "ts", "churned_at", "_errors")
+    marks = count_before(errors, marks, "domain", "ts", "_from", "_earlier")
+    marks = count_before(urgent, marks, "domain", "created_at", "churned_at", "tickets")
+    history = calls.select(norm_name("prospect_company").alias("name_key"), "call_date", "call_id", F.struct("objection_raised").alias("_call")).where("name_key IS NOT NULL")
+    marks = asof_attach(marks, history, "name_key", "churned_at", "call_date", "call_id", ["_call"])
+    errors, objection = F.col("_errors") - F.col("_earlier"), F.col("_call.objection_raised")
+    cause = F.when((errors > 0) | (F.col("tickets") > 0), "product").when(objection.isNotNull(), "sales").otherwise("unknown")
+    return marks.select("account_id", "domain", "churned_at", "lost_mrr", errors.alias("errors"), "tickets", objection.alias("objection"), cause.alias("cause"))

@@ -415,3 +415,73 @@ def usage_overage(snapshots: DataFrame, as_of: str) -> DataFrame:
         "account_id", "plan_type", "asset_count", "required_tier", "included_assets",
         F.round(over * F.col("_value") / F.col("included_assets"), 2).cast(MONEY).alias("overage"),
     )
+
+
+def reconcile_invoices(subs: DataFrame, charges: DataFrame, as_of: str) -> DataFrame:
+    """Every expected invoice against the charges made for it, and the charges that belong to none.
+
+    Periods of one subscription are equally long, so a charge's period follows
+    from its date, and both sides meet by equality.
+    """
+    start, length = F.to_date(billing_start(subs)), F.when(F.col("billing_cycle") == "annual", 365).otherwise(30)
+    terms = subs.select("subscription_id", start.alias("_start"), length.alias("_length"))
+    made = charges.where("kind = 'subscription'").dropDuplicates(["charge_id"]).join(terms, "subscription_id", "left")
+    period = F.floor(F.date_diff("charge_date", "_start") / F.col("_length")).cast("int")
+    paid = F.sum(F.when(F.col("status") == "paid", F.col("amount")))
+    billed = made.groupBy("subscription_id", period.alias("period_index")).agg(F.count("*").alias("attempts"), paid.alias("collected"))
+    due = billing_schedule(subs, as_of).select("subscription_id", "period_index", F.col("amount").alias("expected"), F.lit(True).alias("_due"))
+    both = due.join(billed, ["subscription_id", "period_index"], "full_outer").withColumn("collected", F.coalesce("collected", F.lit(0)))
+    collected, expected = F.col("collected"), F.col("expected")
+    finding = (
+        F.when(expected.isNull(), "unpriced").when(collected == expected, "ok").when(F.col("attempts").isNull(), "missing")
+        .when(collected < expected, "short").otherwise("over")
+    )
+    found = both.where("_due").select(
+        "subscription_id", "period_index", "expected", F.coalesce("attempts", F.lit(0)).alias("attempts"), collected.cast(MONEY).alias("collected"), finding.alias("finding")
+    )
+    stray = both.where("_due IS NULL").groupBy("subscription_id").agg(F.sum("attempts").alias("attempts"), F.sum("collected").cast(MONEY).alias("collected"))
+    return found.unionByName(stray.withColumn("finding", F.lit("unexpected")), allowMissingColumns=True)
+
+
+def revenue_recognition(charges: DataFrame, subs: DataFrame, as_of: str) -> DataFrame:
+    """Collected, recognised and deferred revenue per month.
+
+    A charge is earned day by day, in whole cents rounded down.  Charges of
+    one day, amount and length are earned alike, so they are counted first;
+    each such group then has one row per month of its service, not per day.
+    """
+    paid = charges.where((F.col("status") == "paid") & (F.col("charge_date") < F.lit(as_of))).dropDuplicates(["charge_id"])
+    annual = subs.where("billing_cycle = 'annual'").select("subscription_id", F.lit(365).alias("_annual"))
+    recurring = F.coalesce(F.col("kind") == "subscription", F.lit(False))
+    days = F.when(recurring, F.coalesce("_annual", F.lit(30))).otherwise(1)
+    alike = paid.join(annual, "subscription_id", "left").groupBy("charge_date", (F.col("amount") * 100).cast("long").alias("cents"), days.alias("days")).agg(F.count("*").alias("n"))
+
+    first, last = F.trunc("charge_date", "month"), F.trunc(F.date_add("charge_date", F.col("days") - 1), "month")
+    served = alike.select("*", F.explode(F.sequence(first, F.least(last, last_month(as_of)), _one_month())).alias("month"))
+
+    def earned(until: Column) -> Column:
+        total = F.col("cents") * F.least(F.greatest(F.date_diff(until, "charge_date"), F.lit(0)), "days")
+        return (total - F.pmod(total, "days")) / F.col("days")
+
+    recognised = F.col("n") * (earned(F.add_months("month", 1)) - earned(F.col("month")))
+    collected = F.when(F.col("month") == first, F.col("n") * F.col("cents")).otherwise(0)
+    sums = served.groupBy("month").agg(F.sum(collected).alias("collected"), F.sum(recognised.cast("long")).alias("recognised"))
+    calendar = paid.agg(F.trunc(F.min("charge_date"), "month").alias("first")).where("first IS NOT NULL")
+    months = calendar.select(F.explode(F.sequence("first", last_month(as_of), _one_month())).alias("month")).join(sums, "month", "left")
+    months = months.fillna(0, ["collected", "recognised"])
+    deferred = F.sum(F.col("collected") - F.col("recognised")).over(Window.partitionBy(F.lit(1)).orderBy("month"))
+    money = {"collected": F.col("collected"), "recognised": F.col("recognised"), "deferred": deferred}
+    return months.select("month", *((c.cast("decimal(20,0)") / 100).cast(MONEY).alias(name) for name, c in money.items()))
+
+
+def lost_customers(subs: DataFrame, as_of: str) -> DataFrame:
+    """Accounts that paid before ``as_of`` and no longer do: (account_id, churned_at, lost_mrr)."""
+    begun = subs.where("mrr IS NOT NULL").withColumn("_begins", billing_start(subs))
+    end = F.lit(as_of).cast("timestamp")
+    paid = (F.col("mrr") > 0) & (F.col("_begins") < end) & (F.col("canceled_at").isNull() | (F.col("canceled_at") > F.col("_begins")))
+    left = begun.where(paid).groupBy("account_id").agg(
+        F.max("canceled_at").alias("churned_at"), F.bool_and(F.coalesce(F.col("canceled_at") < end, F.lit(False))).alias("_left")
+    )
+    left = left.where("_left").drop("_left")
+    live = (F.col("_begins") < F.col("churned_at")) & (F.col("canceled_at").isNull() | (F.col("canceled_at") >= F.col("churned_at")))
+    return begun.join(left, "account_id").where(live).groupBy("account_id", "churned_at").agg(F.sum("mrr").cast(MONEY).alias("lost_mrr"))

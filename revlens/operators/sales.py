@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.numbers import MONEY, amount_text, money_sum, ratio
-from revlens.functions.text import WS, norm, strip
-from revlens.operators.accounts import CLOSED_STAGES, lookup
+from revlens.functions.text import WS, event_domain, norm, norm_name, strip
+from revlens.operators.accounts import CLOSED_STAGES, lookup, speaking_accounts
+from revlens.operators.timeline import asof_attach
 
 # Deal stage derived from the call type.
 CALL_STAGES = {
@@ -266,3 +267,21 @@ def lead_source_performance(contacts: DataFrame, deals: DataFrame) -> DataFrame:
         "channel", "leads", "mqls", ratio(F.col("mqls"), F.col("leads")).alias("mql_rate"),
         "sqls", "won", ratio(F.col("won"), F.col("sqls")).alias("won_per_sql"),
     )
+
+
+def pql_follow_up(events: DataFrame, accounts: DataFrame, calls: DataFrame, hours: int = 24) -> DataFrame:
+    """Each person's first click on an upgrade prompt, and the first call to their company from then on.
+
+    ``in_time`` tells whether the call came within ``hours``.
+    """
+    person = norm("distinct_id")
+    clicks = events.where((F.col("event") == "Upgrade Prompt Clicked") & (person != "anonymous")).groupBy(person.alias("person")).agg(F.min("ts").alias("signal_at"))
+    leads = clicks.withColumn("domain", event_domain("person")).join(speaking_accounts(accounts, ["company_name"]).select("domain", "name_key"), "domain")
+    # Seen with time reversed, the first call after a click is the last one before it.
+    mirrored = lambda time: F.timestamp_micros(-F.unix_micros(time))
+    history = calls.select(
+        norm_name("prospect_company").alias("name_key"), mirrored(F.col("call_date")).alias("_at"), (-F.col("call_id")).alias("_order"), "call_id", F.col("call_date").alias("call_at")
+    ).where("name_key IS NOT NULL")
+    answered = asof_attach(leads.withColumn("_signal", mirrored(F.col("signal_at"))), history, "name_key", "_signal", "_at", "_order", ["call_id", "call_at"])
+    in_time = F.coalesce(F.col("call_at") <= F.col("signal_at") + F.make_interval(hours=F.lit(hours)), F.lit(False))
+    return answered.select("person", "domain", "signal_at", "call_id", "call_at", in_time.alias("in_time"))

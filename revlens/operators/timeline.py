@@ -126,6 +126,25 @@ def asof_attach(
     return out.select("_f.*", *[F.col(f"_v.{c}").alias(c) for c in carry])
 
 
+def count_before(facts: DataFrame, marks: DataFrame, key: str, fact_time: str, mark_time: str, name: str) -> DataFrame:
+    """Add to each mark the number of its key's facts before its time, as ``name``.
+
+    Facts are counted up inside (key, month) and months carry their counts
+    on, so a key's facts spread over many tasks and never meet its marks in
+    pairs.  Marks without a key count 0.
+    """
+    both = facts.select(F.col(key).alias("_k"), F.col(fact_time).alias("_t"), F.lit(1).alias("_fact")).unionByName(
+        marks.select(F.col(key).alias("_k"), F.col(mark_time).alias("_t"), F.lit(0).alias("_fact"), F.struct(*marks.columns).alias("_m")), allowMissingColumns=True
+    ).withColumn("_bucket", F.date_trunc("month", "_t"))
+    earlier = Window.partitionBy("_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("_k", "_bucket").agg(F.sum("_fact").alias("_n"))
+    carried = carried.select("_k", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_in"))
+    # At equal times a mark comes before the facts.
+    inside = Window.partitionBy("_k", "_bucket").orderBy("_t", "_fact").rowsBetween(Window.unboundedPreceding, 0)
+    counted = both.withColumn("_n", F.sum("_fact").over(inside)).where("_fact = 0").join(carried, ["_k", "_bucket"], "left")
+    return counted.select("_m.*", F.when(F.col("_k").isNull(), 0).otherwise(F.col("_n") + F.col("_in")).alias(name))
+
+
 def payload_type(history: DataFrame, carry: list[str]) -> str:
     fields = ", ".join(f"`{c}`: {history.schema[c].dataType.simpleString()}" for c in carry)
     return f"struct<{fields}>"

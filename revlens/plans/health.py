@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import health as ops
+from revlens.operators import revenue
 from revlens.plans import AS_OF
 from revlens.sources.feeds import Feeds
 from revlens.sources.store import TableStore
@@ -75,3 +76,9 @@ def expansion_candidates(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     """Heavy-usage customers with a buying signal on a sales call."""
     f = Feeds(spark, tables_dir)
     return ops.expansion_candidates(f.accounts, f.product_events, f.sales_calls, as_of)
+
+
+def churn_root_causes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Why each lost customer left: product errors and tickets before the cancellation, or a sales objection."""
+    f = Feeds(spark, tables_dir)
+    return ops.churn_root_causes(revenue.lost_customers(f.subscriptions, as_of), f.accounts, f.product_events, f.tickets, f.sales_calls)

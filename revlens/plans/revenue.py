@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators import revenue as ops
 from revlens.plans import AS_OF
 from revlens.sources.feeds import Feeds
+from revlens.sources.store import TableStore
 
 
 def mrr_by_month(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -76,3 +77,19 @@ def status_at_charge_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_overage(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Required tier and overage per account from its latest asset count."""
     return ops.usage_overage(Feeds(spark, tables_dir).account_snapshots, as_of)
+
+
+def reconcile_invoices(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Every expected invoice against the charges made; findings other than 'ok' are written to a table."""
+    f = Feeds(spark, tables_dir)
+    store = TableStore.for_run(spark, "reconcile_invoices")
+    audit = store.write_version("invoice_audit", ops.reconcile_invoices(f.subscriptions, f.billing_charges, as_of))
+    store.write_version("invoice_findings", audit.where("finding <> 'ok'"))
+    return audit
+
+
+def revenue_recognition(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Monthly collected, recognised and deferred revenue, written as the monthly revenue table."""
+    f = Feeds(spark, tables_dir)
+    months = ops.revenue_recognition(f.billing_charges, f.subscriptions, as_of)
+    return TableStore.for_run(spark, "revenue_recognition").write_version("monthly_revenue", months)

@@ -60,3 +60,9 @@ def lead_source_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads, MQL share, SQLs and won deals per marketing channel."""
     f = Feeds(spark, tables_dir)
     return ops.lead_source_performance(f.contacts, f.crm_deals)
+
+
+def pql_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether sales called the company of each product-qualified lead within a day."""
+    f = Feeds(spark, tables_dir)
+    return ops.pql_follow_up(f.product_events, f.accounts, f.sales_calls)
