@@ -20,8 +20,8 @@ def _ts(value: dt.datetime | str) -> F.Column:
     return F.lit(value).cast("timestamp") if isinstance(value, str) else F.lit(value)
 
 
-def feature_actions(events: DataFrame) -> DataFrame:
-    """'Feature Used' events with their account domain and JSON feature_action."""
+def feature_actions(events: DataFrame, *columns: str) -> DataFrame:
+    """'Feature Used' events with their account domain and JSON feature_action, and the other ``columns`` named."""
     used = events.where(F.col("event") == "Feature Used").withColumn("_p", jsonx.parse_object("properties"))
     props = F.col("_p")
     return used.select(
@@ -29,6 +29,7 @@ def feature_actions(events: DataFrame) -> DataFrame:
         "ts",
         event_domain("distinct_id").alias("domain"),
         jsonx.string_field(props, "feature_action").alias("feature_action"),
+        *columns,
     )
 
 

@@ -25,7 +25,7 @@ def open_contacts(tables: StandingTables, feeds: Feeds) -> None:
     """
     if not tables.has("contacts"):
         contacts = feeds.contacts.withColumn("email_key", norm("email"))
-        tables.create("contacts", contacts, "contact_id", hashed_slices(contacts, "email_key"))
+        tables.create("contacts", contacts, "contact_id", hashed_slices(contacts, "email_key"), numbered=True)
 
 
 def open_tables(tables: StandingTables, feeds: Feeds, events: bool = False) -> None:
@@ -37,12 +37,11 @@ def open_tables(tables: StandingTables, feeds: Feeds, events: bool = False) -> N
     monthly = {"crm_deals": "created_at", "tickets": "created_at"} | ({"product_events": "ts"} if events else {})
     for name, time in monthly.items():
         if not tables.has(name):
-            tables.create(name, getattr(feeds, name), feed_schema(name).fields[0].name, MONTH.format(time))
+            tables.create(name, getattr(feeds, name), feed_schema(name).fields[0].name, MONTH.format(time), numbered=True)
     rejects = ops.accept_requests(feeds.gateway_requests.limit(0)).rejects
     outcome = "target string, request_id long, ts timestamp, email string, known boolean, name string, stage string, amount decimal(18,2), applied long"
     for name, schema, slice_by in ((OUTCOMES, outcome, MONTH), (SEEN, "request_id long, ts timestamp", DAY), (REJECTS, rejects.schema, MONTH)):
-        if not tables.has(name):
-            tables.create(name, tables.spark.createDataFrame([], schema), "request_id", slice_by.format("ts"))
+        tables.open(name, schema, "request_id", slice_by.format("ts"))
 
 
 def _numbered(rows: DataFrame, tables: StandingTables, table: str, key: str) -> DataFrame:

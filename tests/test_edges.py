@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from revlens.operators import revenue, sales
 from revlens.sources.feeds import Feeds
 from revlens.sources.store import TableStore
-from revlens.streaming.tables import Ledger
 
 
 def test_company_may_hold_brackets(spark):
@@ -37,16 +36,6 @@ def test_write_after_a_broken_one_succeeds(spark, tmp_path):
     assert store.read("t").count() == 3
 
 
-def test_ledger_without_rows_can_be_read_after_a_restart(spark, tmp_path):
-    rows = spark.createDataFrame([(1, "a")], "id long, v string")
-    Ledger(spark, f"file://{tmp_path}/l", ["id"], ["id"]).append_new(rows.limit(0), 0)
-    again = Ledger(spark, f"file://{tmp_path}/l", ["id"], ["id"])
-    assert again.read().count() == 0
-    again.append_new(rows, 1)
-    again.append_new(rows, 2)
-    assert again.read().count() == 1
-
-
 def test_unknown_price_stays_unknown(spark, data_dir):
     subs = Feeds(spark, f"{data_dir}/sf0.001").subscriptions.withColumn("mrr", F.lit(None).cast("decimal(18,2)"))
     schedule = revenue.billing_schedule(subs, "2024-07-01")
