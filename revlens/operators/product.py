@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions import jsonx
 from revlens.functions.numbers import ratio
 from revlens.functions.text import norm
+from revlens.operators.ranks import grouped_medians
 from revlens.operators.timeline import gap_sessions
 from revlens.sources.store import cut_lineage
 
@@ -270,14 +271,15 @@ def activation_metrics(events: DataFrame) -> DataFrame:
         F.max((action.isin(*ACTIVATION_ACTIONS) & (F.col("ts") <= week_after)).cast("int")).alias("_act"),
         F.min(F.when(F.col("event") == "Report Generated", F.col("ts"))).alias("_report"),
     )
-    joined = s.join(per_person, "person", "left")
-    minutes = (F.unix_micros("_report") - F.unix_micros("signup")) / F.lit(60_000_000.0)
+    # One small row per person; both aggregates below read it.
+    joined = cut_lineage(s.join(per_person, "person", "left").withColumn("_waited", F.unix_micros("_report") - F.unix_micros("signup")))
+    medians = grouped_medians(joined, "cohort_week", "_waited")
     cohort = joined.groupBy("cohort_week").agg(
         F.count(F.lit(1)).alias("signups"),
         F.count_if(F.col("_onb") == 1).alias("onboarded"),
         F.count_if(F.col("_act") == 1).alias("activated"),
-        F.percentile(minutes, 0.5).alias("median_minutes_to_report"),
     )
+    cohort = cohort.join(medians, "cohort_week", "left").withColumn("median_minutes_to_report", F.col("median") / 60_000_000)
     return cohort.select(
         "cohort_week", "signups", "onboarded", ratio(F.col("onboarded"), F.col("signups")).alias("onboarding_rate"),
         "activated", ratio(F.col("activated"), F.col("signups")).alias("activation_rate"), "median_minutes_to_report",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from revlens.functions.numbers import MONEY, amount_text, money_sum, ratio
 from revlens.functions.text import WS, event_domain, norm, norm_name, strip
 from revlens.operators.accounts import CLOSED_STAGES, lookup, speaking_accounts
 from revlens.operators.timeline import asof_attach
+from revlens.sources.store import cut_lineage
 
 # Deal stage derived from the call type.
 CALL_STAGES = {
@@ -107,53 +111,44 @@ def call_phrases(calls: DataFrame) -> DataFrame:
     return obj.unionByName(sig).where(F.col("phrase").isNotNull()).distinct()
 
 
-# Length of the character grams that key the join of transcripts and phrases.
-GRAM = 4
+#: Phrases in one automaton, which every task holds; more phrases take several passes over the transcripts.
+PHRASES_AT_ONCE = 200_000
 
 
-def extract_call_signals(calls: DataFrame, phrases: DataFrame | None = None) -> DataFrame:
+def extract_call_signals(calls: DataFrame, phrases: DataFrame | None = None, at_once: int = PHRASES_AT_ONCE) -> DataFrame:
     """Which known phrases each transcript contains, ignoring case."""
-    phrases = call_phrases(calls) if phrases is None else phrases
-    p = phrases.where(F.col("phrase") != "").select("kind", "phrase", F.lower("phrase").alias("_lp"))
-    t = calls.where(F.col("transcript").isNotNull()).select("call_id", F.lower("transcript").alias("_lt"))
-    return _signals_by_grams(t, p).select("call_id", "kind", "phrase").distinct()
-
-
-def _grams(text: F.Column, n: int) -> F.Column:
-    """Distinct substrings of length ``n`` of ``text`` (empty when it is shorter)."""
-    last = F.length(text) - n + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda i: F.substr(text, i, F.lit(n))))
+    phrases = (call_phrases(calls) if phrases is None else phrases).where(F.col("phrase") != "")
+    lowered = cut_lineage(phrases.select("kind", "phrase", F.lower("phrase").alias("sought")).distinct())
+    sought = lowered.select("sought").distinct()
+    parts = -(-sought.count() // at_once)
+    texts = calls.where(F.col("transcript").isNotNull()).select("call_id", F.lower("transcript").alias("text"))
+    found = texts.select("call_id", F.col("text").alias("sought")).limit(0)
+    for part in range(parts):
+        words = [r["sought"] for r in sought.where(F.pmod(F.xxhash64("sought"), F.lit(parts)) == part).collect()]
+        found = found.unionByName(contained_words(texts, words))
+    return found.join(lowered, "sought").select("call_id", "kind", "phrase").distinct()
+
+
+def contained_words(texts: DataFrame, words: list[str]) -> DataFrame:
+    """Which of ``words`` each text contains: (call_id, sought).
+
+    All words are looked for at once, in one run over the text, by an
+    Aho-Corasick automaton that each task builds.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import ahocorasick
 
-def _signals_by_grams(t: DataFrame, p: DataFrame) -> DataFrame:
-    """Exact phrase containment through an equi-join on character grams.
+        automaton = ahocorasick.Automaton()
+        for word in shared.value:
+            automaton.add_word(word, word)
+        automaton.make_automaton()
+        for batch in batches:
+            hits = [(call, word) for call, text in zip(batch["call_id"], batch["text"]) for word in {word for _, word in automaton.iter(text)}]
+            yield pd.DataFrame(hits, columns=["call_id", "sought"])
 
-    A transcript contains a phrase of ``GRAM`` or more characters only if it
-    contains every ``GRAM``-gram of it; each phrase is keyed by its rarest
-    gram (fewest transcripts), joined with the (call, gram) index of the
-    transcripts, and the candidates are verified with ``contains``.
-    Shorter phrases are whole grams themselves and match on equality, one
-    join per phrase length (fewer than ``GRAM`` lengths).
-    """
-    index = t.select("call_id", F.explode(_grams(F.col("_lt"), GRAM)).alias("_gram"))
-    spread = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_calls"))
-    long = p.where(F.length("_lp") >= GRAM)
-    keyed = (
-        long.select("kind", "phrase", "_lp", F.explode(_grams(F.col("_lp"), GRAM)).alias("_gram"))
-        .join(spread, "_gram", "left")
-        .groupBy("kind", "phrase", "_lp")
-        .agg(F.min_by("_gram", F.coalesce("_calls", F.lit(0))).alias("_gram"))
-    )
-    candidates = index.join(keyed, "_gram").select("call_id", "kind", "phrase", "_lp")
-    matched = candidates.join(t, "call_id").where(F.col("_lt").contains(F.col("_lp"))).select("call_id", "kind", "phrase")
-    short = p.where(F.length("_lp") < GRAM)
-    lengths = [r[0] for r in short.select(F.length("_lp")).distinct().collect()]
-    for n in lengths:
-        grams = t.select("call_id", F.explode(_grams(F.col("_lt"), n)).alias("_lp"))
-        hits = grams.join(short.where(F.length("_lp") == n), "_lp").select("call_id", "kind", "phrase")
-        matched = matched.unionByName(hits)
-    return matched
+    return texts.mapInPandas(search, "call_id long, sought string")
 
 
 def deal_stage_metrics(deals: DataFrame) -> DataFrame:

@@ -182,3 +182,9 @@ def test_channel_return_on_spend_keeps_spend_and_revenue(spark, data_dir):
         assert spend[0] == feed[0] and spend[1] == feed[1]
         zero = per_month.where(F.col("spend") == 0)
         assert zero.where(F.col("return_on_spend").isNotNull()).count() == 0
+
+
+def test_many_phrases_take_several_passes(spark, data_dir):
+    calls = Feeds(spark, os.path.join(data_dir, "sf0.01")).sales_calls
+    once = canon_rows(sales.extract_call_signals(calls).collect())
+    assert once and once == canon_rows(sales.extract_call_signals(calls, at_once=3).collect())
