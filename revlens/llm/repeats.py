@@ -9,13 +9,15 @@ transform: column by column the interleaving of all rows is refined by one
 stable sort on the next symbol, and the lengths of the common stretches of
 neighbouring rows are carried along.  Neighbours that share ``LENGTH`` columns
 are repeated strings; no suffix is sorted again.  An anchor with too many
-contexts for one task has its strings counted across all tasks instead.
+contexts for one task gives way to two longer ones, each for half of the
+strings around it, until all are few enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ COLUMNS = BEFORE + LENGTH
 PIECE = 1 << 20
 FILTER_BITS = 1 << 26
 ROWS_AT_ONCE = 20_000
-MERGED_CONTEXTS = 1000  # of one anchor, in one task
+CROWD = 100  # contexts of one anchor that one task merges
 OUTSIDE = 256
 
 
@@ -186,13 +188,13 @@ def repeated_strings(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
 
 
 def merge_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated stretches (from, to), relative to the anchor, of contexts sorted by anchor."""
+    """Repeated stretches (from, to), relative to the anchor, of contexts sorted by what they share."""
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         symbols = np.full((len(rows), COLUMNS), OUTSIDE, dtype=np.int64)
         for line, before, data in zip(symbols, rows["before"], rows["data"], strict=True):
             line[BEFORE - before : BEFORE - before + len(data)] = np.frombuffer(data, dtype=np.uint8)
-        starts = repeated_strings(symbols, rows["anchor"].to_numpy())
+        starts = repeated_strings(symbols, rows["shared"].to_numpy())
         edges = np.zeros((len(rows), COLUMNS + 2), dtype=np.int64)
         edges[:, 1 : starts.shape[1] + 1] += starts
         edges[:, LENGTH + 1 : LENGTH + starts.shape[1] + 1] -= starts
@@ -207,7 +209,7 @@ def merge_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         waiting = pd.concat([waiting, batch]) if len(waiting) else batch
         if len(waiting) >= ROWS_AT_ONCE:
-            last = waiting["anchor"].to_numpy() == waiting["anchor"].iloc[-1]
+            last = waiting["shared"].to_numpy() == waiting["shared"].iloc[-1]
             if not last.all():
                 yield merged(waiting[~last])
                 waiting = waiting[last]
@@ -215,20 +217,47 @@ def merge_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield merged(waiting)
 
 
-def count_strings(rows: DataFrame) -> DataFrame:
-    """The stretches that ``merge_contexts`` finds, by counting the strings at each place before an anchor.
+def longer_anchors(rows: DataFrame) -> DataFrame:
+    """Two rows for each context: one for the strings that start further before its anchor, one for the others.
 
-    The strings of a context all hold its anchor, so those that are repeated
-    cover one stretch.
+    ``least`` and ``most`` bound how far before the anchor a string may start.
+    All strings in those bounds hold the same bytes around the anchor, hashed
+    as ``shared``, and lie in the same surroundings, to which ``data`` is cut
+    and which ``around`` hashes.  Contexts without such a string are dropped.
     """
-    at = F.explode(F.sequence(F.lit(0), F.octet_length("data") - LENGTH))
-    strings = rows.where(F.octet_length("data") >= LENGTH).select("anchor", "context", "before", "data", at.alias("at"))
-    string = F.xxhash64(F.col("data").substr(F.col("at") + 1, F.lit(LENGTH)))
-    strings = strings.select("anchor", "context", (F.col("at") - F.col("before")).alias("from"), string.alias("string"))
-    key = ["anchor", "from", "string"]
-    repeated = strings.groupBy(key).agg(F.count("*").alias("times")).where("times > 1")
-    found = strings.join(repeated, key, "left_semi").groupBy("anchor", "context")
-    return found.agg(F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to"))
+    middle = F.floor((F.col("least") + F.col("most")) / 2).cast("int")
+    halves = F.array(F.struct(F.col("least").alias("a"), middle.alias("b")), F.struct((middle + 1).alias("a"), F.col("most").alias("b")))
+    rows = rows.withColumn("half", F.explode(halves)).withColumns({"least": F.col("half.a"), "most": F.col("half.b")})
+    after = F.octet_length("data") - F.col("before")
+    rows = rows.withColumns({"left": F.least("most", "before"), "right": F.least(F.lit(LENGTH) - F.col("least"), after)})
+    rows = rows.where(F.col("left") + F.col("right") >= LENGTH)
+    core = F.col("data").substr(F.col("before") - F.col("least") + 1, F.lit(LENGTH) - F.col("most") + F.col("least"))
+    data = F.col("data").substr(F.col("before") - F.col("left") + 1, F.col("left") + F.col("right"))
+    rows = rows.select("anchor", "context", "least", "most", F.xxhash64("least", "most", core).alias("shared"), F.col("left").alias("before"), data.alias("data"))
+    return rows.withColumn("around", F.xxhash64("before", "data"))
+
+
+def repeated_stretches(rows: DataFrame) -> DataFrame:
+    """Stretches (anchor, context, from, to) of distinct contexts (anchor, context, before, data) that repeat in another one."""
+    rows = rows.select("*", F.lit(0).alias("least"), F.lit(BEFORE).alias("most"), F.col("anchor").alias("shared"))
+    found = []
+    while True:
+        sizes = rows.groupBy("shared").agg(F.count("*").alias("contexts"))
+        few = rows.join(sizes.where(f"contexts BETWEEN 2 AND {CROWD}"), "shared", "left_semi").select("shared", "anchor", "context", "before", "data")
+        found.append(few.repartition("shared").sortWithinPartitions("shared").mapInPandas(merge_contexts, "anchor long, context long, `from` int, `to` int"))
+        many = rows.join(sizes.where(F.col("contexts") > CROWD), "shared", "left_semi")
+        halves = staged(longer_anchors(many), "repeat-halves")
+        if halves.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        # Equal surroundings repeat as a whole; one of them stays to be compared with the others.
+        alike = halves.groupBy("shared", "around").agg(F.count("*").alias("times"), F.min("context").alias("context"))
+        alike = staged(alike, "repeat-alike")
+        whole = halves.join(alike.where("times > 1").select("shared", "around"), ["shared", "around"], "left_semi")
+        found.append(whole.select("anchor", "context", (-F.col("before")).alias("from"), (F.octet_length("data") - F.col("before")).alias("to")))
+        # Most surroundings share their longer anchor with no others, and are done.
+        mixed = alike.groupBy("shared").agg(F.count("*").alias("kinds"), F.min("times").alias("times")).where("kinds > 1 AND times = 1")
+        left = alike.join(mixed, "shared", "left_semi").select("shared", "context")
+        rows = staged(halves.join(left, ["shared", "context"], "left_semi").drop("around"), "repeat-crowded")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -262,27 +291,17 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     chosen = contexts.join(mixed, "anchor", "left_semi").select(place_hash("place.text_hash", "place.at").alias("h"))
     wanted = spark.sparkContext.broadcast(filter_of(chosen))
-    # The few other anchors that this filter lets through are counted too, with the same result.
-    crowded = spark.sparkContext.broadcast(filter_of(mixed.where(F.col("kinds") > MERGED_CONTEXTS).select(F.col("anchor").alias("h"))))
 
     def surroundings(piece: Piece) -> pd.DataFrame:
         piece = piece.only(passes(wanted.value, places(piece.text_hash, piece.at - piece.start)))
-        anchor = piece.grams()
         return pd.DataFrame(
-            {
-                "anchor": anchor,
-                "context": piece.context_hashes(),
-                "before": piece.before(),
-                "data": piece.contexts(),
-                "crowded": passes(crowded.value, anchor),
-            }
+            {"anchor": piece.grams(), "context": piece.context_hashes(), "before": piece.before(), "data": piece.contexts()}
         )
 
-    rows = scan(texts, surroundings, "anchor long, context long, before int, data binary, crowded boolean")
+    rows = scan(texts, surroundings, "anchor long, context long, before int, data binary")
     rows = staged(rows.dropDuplicates(["anchor", "context"]), "repeat-surroundings")
-    merged = rows.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(merge_contexts, "anchor long, context long, `from` int, `to` int")
     whole = contexts.where("times > 1").select("anchor", "context", F.lit(-BEFORE).alias("from"), F.lit(LENGTH).alias("to"))
-    stretches = staged(whole.unionByName(merged).unionByName(count_strings(rows.where("crowded"))), "repeat-stretches")
+    stretches = staged(whole.unionByName(repeated_stretches(rows)), "repeat-stretches")
     span = F.struct(F.greatest(F.col("at") + F.col("from"), F.lit(0)).alias("start"), F.least(F.col("at") + F.col("to"), F.col("size")).alias("end"))
     return found.join(stretches, ["anchor", "context"]).groupBy("text_hash", "size").agg(F.collect_set(span).alias("spans"))
 

@@ -261,7 +261,9 @@ def test_near_vectors_reach_brute_force(spark):
     assert found[904]["component_id"] == 0 and found[900]["component_id"] == 900
 
 
-def test_repeated_strings_equal_brute_force(spark, empty):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 2])
+def test_repeated_strings_equal_brute_force(spark, empty, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     draw = random.Random(6)
     letters = "abcdé "
     passage, short = ("".join(draw.choices(letters, k=n)) for n in (700, 190))
@@ -292,7 +294,7 @@ def test_a_passage_behind_many_texts_is_not_merged_in_one_task(spark, monkeypatc
 
     def bounded(batches):
         if batches := list(batches):
-            assert pd.concat(batches).groupby("anchor").size().max() <= 1000
+            assert pd.concat(batches).groupby("shared").size().max() <= 1000
             yield from merge(iter(batches))
 
     monkeypatch.setattr(repeats, "merge_contexts", bounded)
