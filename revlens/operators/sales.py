@@ -125,7 +125,8 @@ def extract_call_signals(calls: DataFrame, phrases: DataFrame | None = None, at_
     found = texts.select("call_id", F.col("text").alias("sought")).limit(0)
     for part in range(parts):
         words = [r["sought"] for r in sought.where(F.pmod(F.xxhash64("sought"), F.lit(parts)) == part).collect()]
-        found = found.unionByName(contained_words(texts, words))
+        if words:
+            found = found.unionByName(contained_words(texts, words))
     return found.join(lowered, "sought").select("call_id", "kind", "phrase").distinct()
 
 
