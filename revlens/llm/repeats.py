@@ -35,7 +35,7 @@ COLUMNS = BEFORE + LENGTH
 PIECE = 1 << 20
 FILTER_BITS = 1 << 26
 ROWS_AT_ONCE = 20_000
-CROWD = 100  # contexts of one anchor that one task merges
+CROWD = 1000  # contexts of one anchor that one task merges
 OUTSIDE = 256
 
 
