@@ -13,6 +13,7 @@ matches, summed in turn, give each match's place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from revlens.sources.store import cut_lineage
 
 SPANS = "array<struct<start:int,rule:int,end:int>>"
+PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -54,28 +56,55 @@ RULES = (
 )
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` refers to it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of 0 and all elements up to each one, for an associative ``combine`` such as addition.
+
+    Growing an array copies it, so the elements are combined in blocks: n of
+    them cost about n to the power 4/3 copies instead of n squared.
+    """
+
+    def grown(elements: Column, start: Column) -> Column:
+        """``start``, then what each element makes of it."""
+        return F.aggregate(elements, F.array(start), lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    zero = F.lit(0)
+
+    def in_blocks(elements: Column) -> Column:
+        width = F.greatest(F.ceil(F.cbrt(2 * F.size(elements))).cast("int"), F.lit(1))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(elements), F.lit(1)), width)
+        return bound(F.transform(firsts, lambda first: F.slice(elements, first, width)), joined)
+
+    def joined(blocks: Column) -> Column:
+        before = grown(F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: combine(a, b))), zero)
+        starts = F.arrays_zip(blocks.alias("block"), F.slice(before, F.lit(1), F.size(blocks)).alias("start"))
+        return F.flatten(F.transform(starts, lambda s: F.slice(grown(s["block"], s["start"]), F.lit(2), F.size(s["block"]))))
+
+    return bound(values, in_blocks)
+
+
 def rule_spans(text: Column, rule: Rule, number: int) -> Column:
     """Spans (start, rule number, end) of one rule's matches in a text."""
     pattern = F.lit(rule.pattern)
-    walked = F.arrays_zip(
+    matches = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("secret"),
     )
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def step(done: Column, match: Column) -> Column:
-        start = done["at"] + match["gap"]
-        end = start + F.coalesce(match["size"], F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end")))
-        return F.struct(
-            end.alias("at"), F.when(match["secret"] >= rule.least, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans")
+
+    def placed(walked: Column) -> Column:
+        ends = running(F.transform(walked, lambda m: m["gap"] + F.coalesce(m["size"], F.lit(0))), Column.__add__)
+        long_enough = F.filter(F.arrays_zip(walked.alias("match"), ends.alias("end")), lambda m: m["match"]["secret"] >= rule.least)
+        return F.transform(
+            long_enough, lambda m: F.struct((m["end"] - m["match"]["size"]).alias("start"), F.lit(number).alias("rule"), m["end"].alias("end"))
         )
 
     hinted = reduce(Column.__or__, (F.lower(text).contains(h) if h else F.lit(True) for h in rule.hints))
-    return F.when(hinted & text.rlike(rule.pattern), F.aggregate(walked, nothing, step, lambda done: done["spans"])).otherwise(
-        F.array().cast(SPANS)
-    )
+    return F.when(hinted & text.rlike(rule.pattern), bound(matches, placed)).otherwise(F.array()).cast(SPANS)
 
 
 def pairs_due(blobs: DataFrame, ledger: DataFrame | None, rules: tuple[Rule, ...]) -> DataFrame:
@@ -139,19 +168,28 @@ def scan_versions(
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """Text with every span replaced by ``mark``; spans that touch or overlap become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        joined = (done["at"] >= span["start"]) & (done["at"] > 0)
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(joined, done["text"]).otherwise(F.concat(done["text"], gap, F.lit(mark))).alias("text"),
-        )
+    """Text with every span replaced by ``mark``; spans that touch or overlap become one.
+
+    ``spans`` are ordered by start.  What stays is cut from pieces of the text,
+    since finding a place in a text means walking there from its beginning.
+    """
+
+    def cut(pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / PIECE).cast("int")
+            near = F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1)
+            return F.array_join(near, "").substr(start - first * PIECE + 1, end - start)
+
+        def marked(ends: Column) -> Column:
+            """Every gap before a span, then the mark; ``ends`` are the furthest ends so far, after a leading 0."""
+            gaps = F.transform(spans, lambda s, n: F.struct(n.alias("n"), ends[n].alias("start"), s["start"].alias("end")))
+            open_ = F.filter(gaps, lambda g: (g["n"] == 0) | (g["end"] > g["start"]))
+            kept = F.transform(open_, lambda g: F.concat(between(g["start"], g["end"]), F.lit(mark)))
+            return F.array_join(F.concat(kept, F.array(between(F.element_at(ends, -1), F.length(text)))), "")
+
+        return bound(F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda s: s["end"]), F.greatest)), marked)
 
-    rest = F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), cut)).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
