@@ -5,12 +5,14 @@ a row of shards, and each shard draws how many of its slots every source gets:
 a multinomial draw, conditioned on the totals of its group of shards so that
 the whole mix meets its targets.  A source's slots, counted through all shards,
 are mapped to its blocks by a pseudorandom permutation per pass over the
-source, and slots and the texts' parts meet in a join on (source, block).
+source, and slots and the texts' parts meet in a join on (source, block).  A
+source's last slot takes only the words that its target still needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,12 +24,12 @@ from revlens.llm.staging import staged
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS = r"[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){1,%d}+"
 BLOCK_WORDS = 64
-SHARD_SLOTS = 4096
+SHARD_WORDS = 1 << 18
 GROUP_SHARDS = 64
 MAX_REPEATS = 3
 MAX_SOURCES = 100_000
 BUCKETS = 1024
-SLOTS = "source_no int, block long, shard long, slot long"
+SLOTS = "source_no int, block long, words long, shard long, slot long"
 
 
 def word_count(text: Column | str) -> Column:
@@ -72,22 +74,59 @@ def permuted(index: np.ndarray, size: int, key: list[int]) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def shard_slots(blocks: np.ndarray, slots: np.ndarray, seed: int, group: int, groups: int) -> Iterator[pd.DataFrame]:
-    """Blocks (source_no, block, shard, slot) drawn by each shard of one group of shards, in slots of random order."""
-    # Cumulative shares give each group its part of every source's slots and its place among them.
-    first = slots * group // groups
-    left = slots * (group + 1) // groups - first
-    draw = np.random.default_rng([seed, group])
-    shard = group << 20
-    while left.sum():
-        counts = draw.multivariate_hypergeometric(left, min(SHARD_SLOTS, int(left.sum())), method="marginals")
-        drawn = []
-        for source in np.flatnonzero(counts):
-            passes, within = np.divmod(first[source] + np.arange(counts[source]), blocks[source])
-            drawn += [permuted(within[passes == n], int(blocks[source]), [seed, int(source), int(n)]) for n in np.unique(passes)]
-        slot = np.random.default_rng([seed, shard]).permutation(int(counts.sum()))
-        yield pd.DataFrame({"source_no": np.repeat(np.arange(len(counts)), counts), "block": np.concatenate(drawn), "shard": shard, "slot": slot})
-        first, left, shard = first + counts, left - counts, shard + 1
+def blocks_of_pass(within: np.ndarray, blocks: int, key: list[int]) -> np.ndarray:
+    """Blocks at the places ``within`` one pass over a source: all but the last in pseudorandom order, then that one, which may be short."""
+    out = within.copy()
+    full = within < blocks - 1
+    out[full] = permuted(within[full], blocks - 1, key)
+    return out
+
+
+@dataclass(frozen=True)
+class Draw:
+    """How many slots every source fills, and their draw shard by shard."""
+
+    blocks: np.ndarray
+    slots: np.ndarray
+    last_words: np.ndarray  # what each source's last slot takes of its block
+    block_words: int
+    seed: int
+
+    @classmethod
+    def of(cls, sizes: np.ndarray, targets: np.ndarray, block_words: int, seed: int) -> Draw:
+        """Slots that hold exactly the targets, rounded to words."""
+        passes, rest = np.divmod(np.rint(targets).astype(np.int64), np.maximum(sizes, 1))
+        blocks, partial = -(-sizes // block_words), -(-rest // block_words)
+        last_words = np.where(rest > 0, rest - (partial - 1) * block_words, block_words)
+        return cls(blocks, passes * blocks + partial, last_words, block_words, seed)
+
+    @property
+    def shard_slots(self) -> int:
+        return max(1, SHARD_WORDS // self.block_words)
+
+    @property
+    def groups(self) -> int:
+        return max(1, -(-int(self.slots.sum()) // (self.shard_slots * GROUP_SHARDS)))
+
+    def shards(self, group: int) -> Iterator[pd.DataFrame]:
+        """Blocks (source_no, block, words, shard, slot) drawn by each shard of one group of shards, in slots of random order."""
+        # Cumulative shares give each group its part of every source's slots and its place among them.
+        first = self.slots * group // self.groups
+        left = self.slots * (group + 1) // self.groups - first
+        draw = np.random.default_rng([self.seed, group])
+        shard = group << 20
+        while left.sum():
+            counts = draw.multivariate_hypergeometric(left, min(self.shard_slots, int(left.sum())), method="marginals")
+            drawn, words = [], []
+            for source in np.flatnonzero(counts):
+                number = first[source] + np.arange(counts[source])
+                passes, within = np.divmod(number, self.blocks[source])
+                drawn += [blocks_of_pass(within[passes == n], int(self.blocks[source]), [self.seed, int(source), int(n)]) for n in np.unique(passes)]
+                words.append(np.where(number == self.slots[source] - 1, self.last_words[source], self.block_words))
+            slot = np.random.default_rng([self.seed, shard]).permutation(int(counts.sum()))
+            sources = np.repeat(np.arange(len(counts)), counts)
+            yield pd.DataFrame({"source_no": sources, "block": np.concatenate(drawn), "words": np.concatenate(words), "shard": shard, "slot": slot})
+            first, left, shard = first + counts, left - counts, shard + 1
 
 
 def word_offsets(rows: DataFrame, counted: DataFrame) -> DataFrame:
@@ -150,11 +189,7 @@ def rows_and_parts(
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = np.array([r["size"] for r in found], dtype=np.int64)
     targets = capped_targets(sizes, np.resize(np.array(weight_cycle, dtype=float), len(found)))
-    blocks = -(-sizes // block_words)
-    full = np.floor(targets / np.maximum(sizes, 1)).astype(np.int64)
-    slots = full * blocks + np.rint((targets - full * sizes) / block_words).astype(np.int64)
-    slots = np.minimum(slots, MAX_REPEATS * blocks)
-    groups = max(1, -(-int(slots.sum()) // (SHARD_SLOTS * GROUP_SHARDS)))
+    plan = Draw.of(sizes, targets, block_words, seed)
 
     table = spark.createDataFrame(
         [(n, r["source"], int(r["size"]), float(t)) for n, (r, t) in enumerate(zip(found, targets, strict=True))],
@@ -167,12 +202,15 @@ def rows_and_parts(
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for group in batch["id"]:
-                yield from shard_slots(blocks, slots, seed, int(group), groups)
+                yield from plan.shards(int(group))
 
     # Drawn slots grow with the words, which Spark cannot tell from the range they come from: never broadcast them.
-    drawn = spark.range(0, groups, 1, min(groups, 4096)).mapInPandas(draw, SLOTS).hint("merge")
+    drawn = spark.range(0, plan.groups, 1, min(plan.groups, 4096)).mapInPandas(draw, SLOTS).hint("merge")
     counted = numbered(sized)
-    parts = block_parts(word_offsets(numbered(rows), counted), block_words).join(drawn, ["source_no", "block"])
+    parts = block_parts(word_offsets(numbered(rows), counted), block_words).join(drawn, ["source_no", "block"]).where("place < words")
+    before, after = WORDS.split("%d")
+    needed = F.concat(F.lit(before), F.col("words") - F.col("place"), F.lit(after))
+    parts = parts.withColumn("text", F.when(F.col("words") < block_words, F.regexp_substr("text", needed)).otherwise(F.col("text")))
     return word_offsets(counted, counted), parts.select("shard", "slot", "place", "source_no", "start", "row", "text")
 
 
@@ -189,7 +227,7 @@ def mix(
 
     Sources in code-point order, null last, weigh as ``weight_cycle`` repeats.
     Together they get as many words as the input has, none more than three
-    times its own.  Returns (shard, slot, place, source_no, start, row, text):
+    times its own, and each gets its target to the word.  Returns (shard, slot, place, source_no, start, row, text):
     a slot's parts follow each other by ``place``, ``row`` holds the other
     columns of the part's document, and ``start`` is the document's place in
     its source.  Null and blank texts have no parts.  Reruns give the same

@@ -134,6 +134,16 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.words_taken(empty).count() == mixing.mix(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_words", [3, 50, 4096, 100_000])
+def test_mix_meets_targets_to_the_word_at_any_block_length(docs, block_words):
+    rows = mixing.words_taken(docs, block_words=block_words).collect()
+    taken = {}
+    for r in rows:
+        taken[r["source_size"], r["target"]] = taken.get((r["source_size"], r["target"]), 0) + r["taken"]
+    assert all(words == round(target) for (_, target), words in taken.items())
+    assert all(r["taken"] <= 3 * r["size"] for r in rows)
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_index_permutation_is_complete(size):
     assert sorted(mixing.permuted(np.arange(size), size, [1, 2])) == list(range(size))
