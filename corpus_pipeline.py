@@ -47,8 +47,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The parts of texts that the weighted mix draws, as documents of their own; ``n_chars`` follows the part."""
-    parts = mixing.mix(docs).repartition("shard", "slot").sortWithinPartitions("shard", "slot", "place")
+    """The texts that the weighted mix draws, shard by shard; ``n_chars`` follows the text.
+
+    Blocks have as many words as a training sequence has tokens, so that only
+    documents at a block's edge are cut; their parts are documents of their own.
+    """
+    parts = mixing.mix(docs, block_words=packing.SEQUENCE).repartition("shard").sortWithinPartitions("shard", "slot", "place")
     return parts.select("row.*", "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
