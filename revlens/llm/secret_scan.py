@@ -198,7 +198,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     findings, _ = scan_versions(docs, path_col="doc_id")
     names = F.array(*(F.lit(r.name) for r in RULES))
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", names[s["rule"]], s["start"], s["end"])), ",")
-    counts = [
-        F.size(F.filter("spans", lambda s, n=n: s["rule"] == n)).cast("long").alias(f"n_{r.name}") for n, r in enumerate(RULES)
-    ]
+
+    def count(number: int) -> Column:
+        # The number may not be a second parameter of the lambda: Spark would pass the element's index in it.
+        return F.size(F.filter("spans", lambda s: s["rule"] == number)).cast("long")
+
+    counts = [count(n).alias(f"n_{r.name}") for n, r in enumerate(RULES)]
     return findings.select("doc_id", *counts, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
