@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import jsonx
+from revlens.functions.events import FEATURE_USED, with_fields
 from revlens.functions.numbers import ratio
 from revlens.functions.text import email_domain, event_domain, norm, norm_name
 from revlens.operators.accounts import customers, speaking_accounts
@@ -22,15 +23,7 @@ def _ts(value: dt.datetime | str) -> F.Column:
 
 def feature_actions(events: DataFrame, *columns: str) -> DataFrame:
     """'Feature Used' events with their account domain and JSON feature_action, and the other ``columns`` named."""
-    used = events.where(F.col("event") == "Feature Used").withColumn("_p", jsonx.parse_object("properties"))
-    props = F.col("_p")
-    return used.select(
-        "event_id",
-        "ts",
-        event_domain("distinct_id").alias("domain"),
-        jsonx.string_field(props, "feature_action").alias("feature_action"),
-        *columns,
-    )
+    return with_fields(events.where(F.col("event") == FEATURE_USED)).select("event_id", "ts", "domain", "feature_action", *columns)
 
 
 def error_counts(events: DataFrame, start, end, actions=ERROR_ACTIONS) -> DataFrame:
@@ -101,8 +94,8 @@ def _days(n: int) -> F.Column:
 
 
 def domain_events(events: DataFrame) -> DataFrame:
-    """Events that belong to an account domain (``domain`` column added)."""
-    return events.withColumn("domain", event_domain("distinct_id")).where(F.col("domain").isNotNull())
+    """Events that belong to an account domain, with ``domain`` and their feature fields."""
+    return with_fields(events).where(F.col("domain").isNotNull())
 
 
 def engagement_segments(events: DataFrame, as_of="2024-07-01", ghost_days=45, stalled_days=10, new_days=1, risk_days=14) -> DataFrame:
@@ -112,11 +105,8 @@ def engagement_segments(events: DataFrame, as_of="2024-07-01", ghost_days=45, st
     only for 'Feature Used' rows.
     """
     end = _ts(as_of)
-    e = domain_events(events.where(F.col("ts") < end)).withColumn(
-        "_p", F.when(F.col("event") == "Feature Used", jsonx.parse_object("properties"))
-    )
-    action = jsonx.string_field(F.col("_p"), "feature_action")
-    recent_error = action.isin(*ERROR_ACTIONS) & (F.col("ts") >= end - _days(risk_days))
+    e = domain_events(events.where(F.col("ts") < end))
+    recent_error = F.col("feature_action").isin(*ERROR_ACTIONS) & (F.col("ts") >= end - _days(risk_days))
     per = e.groupBy("domain").agg(
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import jsonx
+from revlens.functions.events import FEATURE_USED, with_fields
 from revlens.functions.numbers import ratio
 from revlens.functions.text import norm
 from revlens.operators.ranks import grouped_medians
@@ -171,15 +172,8 @@ def feature_adoption(events: DataFrame) -> DataFrame:
 
 def feature_uses(events: DataFrame) -> DataFrame:
     """Distinct 'Feature Used' events with category, action and load time."""
-    used = distinct_events(events.where(F.col("event") == "Feature Used")).select(
-        jsonx.parse_object("properties").alias("_p")
-    )
-    p = F.col("_p")
-    return used.select(
-        jsonx.string_field(p, "feature_category").alias("feature_category"),
-        jsonx.string_field(p, "feature_action").alias("feature_action"),
-        jsonx.int_field(p, "load_time_ms").alias("load_time_ms"),
-    ).where(F.col("feature_category").isNotNull())
+    used = with_fields(distinct_events(events.where(F.col("event") == FEATURE_USED)))
+    return used.select("feature_category", "feature_action", "load_time_ms").where(F.col("feature_category").isNotNull())
 
 
 def feature_health(events: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.functions.events import with_fields
 from revlens.operators import accounts as acc
 from revlens.operators import health, history, product, revenue
 from revlens.operators.calendar import date_dimension
@@ -68,6 +69,8 @@ def daily_revops_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     written["contacts"] = upsert_contacts(spark, tables_dir)
 
     f = Accepted(feeds, rejects)
+    # Many metrics read the events: rejected ones are left out, and properties parsed, once for all of them.
+    events = store.write_version("accepted_product_events", with_fields(f.product_events.drop("received_at", "source")))
     put("conformed_accounts", acc.conform_accounts(f.accounts))
     put("dim_date", date_dimension(spark, as_of))
     put("company_history", history.scd2_history(f.account_snapshots))
@@ -81,16 +84,16 @@ def daily_revops_refresh(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     put("revenue_mix", revenue.revenue_mix(f.billing_charges, f.subscriptions))
     put("revenue_recognition", revenue.revenue_recognition(f.billing_charges, f.subscriptions, as_of))
     put("invoice_audit", revenue.reconcile_invoices(f.subscriptions, f.billing_charges, as_of))
-    put("feature_health", product.feature_health(f.product_events))
-    put("engagement_segments", health.engagement_segments(f.product_events, as_of))
-    put("churn_score", health.churn_score(f.product_events, as_of))
-    put("net_promoter_score", health.net_promoter_score(f.product_events, f.accounts))
+    put("feature_health", product.feature_health(events))
+    put("engagement_segments", health.engagement_segments(events, as_of))
+    put("churn_score", health.churn_score(events, as_of))
+    put("net_promoter_score", health.net_promoter_score(events, f.accounts))
     put("support_load", health.support_load(f.accounts, f.tickets))
-    put("at_risk_accounts", health.at_risk_accounts(f.accounts, f.product_events, f.tickets, f.sales_calls, as_of))
+    put("at_risk_accounts", health.at_risk_accounts(f.accounts, events, f.tickets, f.sales_calls, as_of))
     lost = revenue.lost_customers(f.subscriptions, as_of)
-    put("churn_root_causes", health.churn_root_causes(lost, f.accounts, f.product_events, f.tickets, f.sales_calls))
+    put("churn_root_causes", health.churn_root_causes(lost, f.accounts, events, f.tickets, f.sales_calls))
     put(
         "account_health_overview",
-        health.account_health_overview(f.accounts, f.product_events, f.tickets, f.subscriptions, as_of),
+        health.account_health_overview(f.accounts, events, f.tickets, f.subscriptions, as_of),
     )
     return spark.createDataFrame([(name, df.count()) for name, df in written.items()], "table string, rows bigint")
